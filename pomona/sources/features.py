@@ -26,6 +26,14 @@ def row_hash(*cols: str) -> F.Column:
     return F.xxhash64(*parts)
 
 
+def row_digest(*cols: str) -> F.Column:
+    """128-bit content digest of a row (two independent 64-bit hashes with null markers)."""
+    parts = []
+    for c in cols:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(F.xxhash64(*parts).alias("a"), F.hash(*parts).alias("b"))
+
+
 def valid_rows(features: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
     """Rows whose vector has exactly ``dim`` finite values."""
     return features.filter(is_valid_vector(F.col("features"), dim))

@@ -59,13 +59,15 @@ def under_split(root: str, split: str) -> Column:
     return F.col("path").startswith(f"{root.rstrip('/')}/{split}/")
 
 
-def current_versions(files: DataFrame, with_content: bool = True) -> DataFrame:
+def current_versions(files: DataFrame, payload: tuple[str, ...] = ("length",)) -> DataFrame:
     """The latest version of each path (exact repeats once; equal times: larger length).
 
-    One aggregation keyed by path; its partial step runs before the shuffle, so a
-    path uploaded many times costs one row per map task, not one per upload.
+    ``payload`` names the columns carried from the chosen version besides
+    ``modification_time``. One aggregation keyed by path; its partial step runs
+    before the shuffle, so a path uploaded many times costs one row per map
+    task, not one per upload.
     """
-    payload = ["length", "content"] if with_content else ["length"]
+    payload = tuple(dict.fromkeys(("length", *payload)))
     picked = files.groupBy("path").agg(
         F.max_by(
             F.struct(*payload, "modification_time"),
@@ -75,11 +77,23 @@ def current_versions(files: DataFrame, with_content: bool = True) -> DataFrame:
     return picked.select("path", "_v.modification_time", *[f"_v.{c}" for c in payload])
 
 
+def with_content_md5(files: DataFrame) -> DataFrame:
+    """Add ``content_md5`` (32 lowercase hex digits) so later steps need not move the bytes."""
+    return files.withColumn("content_md5", F.md5(F.col("content")))
+
+
+def _payload(with_content: bool, payload: tuple[str, ...]) -> tuple[str, ...]:
+    return (*payload, "content") if with_content else payload
+
+
 def scanned_files(
-    files: DataFrame, root: str = DEFAULT_IMAGE_ROOT, with_content: bool = False
+    files: DataFrame,
+    root: str = DEFAULT_IMAGE_ROOT,
+    with_content: bool = False,
+    payload: tuple[str, ...] = ("length",),
 ) -> DataFrame:
     """Current, non-empty, non-hidden files below the root, with any name."""
-    cur = current_versions(files.filter(under_root(root)), with_content=with_content)
+    cur = current_versions(files.filter(under_root(root)), _payload(with_content, payload))
     return cur.filter(F.col("length") > 0)
 
 
@@ -89,6 +103,7 @@ def listed_files(
     split: str | None = TRAINING,
     glob: str = IMAGE_GLOB,
     with_content: bool = False,
+    payload: tuple[str, ...] = ("length",),
 ) -> DataFrame:
     """Files an image listing returns: scanned files below a split matching the glob.
 
@@ -97,7 +112,7 @@ def listed_files(
     rule = under_root(root) & matches_glob(file_name(F.col("path")), glob)
     if split is not None:
         rule = rule & under_split(root, split)
-    cur = current_versions(files.filter(rule), with_content=with_content)
+    cur = current_versions(files.filter(rule), _payload(with_content, payload))
     return cur.filter(F.col("length") > 0).withColumn("label", parent_segment(F.col("path")))
 
 
