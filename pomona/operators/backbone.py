@@ -28,8 +28,6 @@ MAX_MODEL_VALUES = 50_000_000
 # Images stacked into one predict call.
 DEFAULT_MODEL_BATCH = 32
 
-_WORKER_MODELS: dict = {}
-
 
 @dataclass
 class GridProjectionBackbone:
@@ -123,12 +121,8 @@ def broadcast_model(spark: SparkSession, model) -> object:
 
 
 def _worker_model(handle):
-    model = _WORKER_MODELS.get(handle.id)
-    if model is None:
-        model = handle.value
-        _WORKER_MODELS.clear()
-        _WORKER_MODELS[handle.id] = model
-    return model
+    """The broadcast model; PySpark unpickles a broadcast once per worker process."""
+    return handle.value
 
 
 def featurize_images(
