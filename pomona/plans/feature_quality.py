@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.functions.vectors import all_finite, dot, is_valid_vector, squared_norm
-from pomona.layout import FEATURE_DIM, NEW_MODEL_TAG, OLD_MODEL_TAG
+from pomona.layout import DEFAULT_IMAGE_ROOT, FEATURE_DIM, NEW_MODEL_TAG, OLD_MODEL_TAG
+from pomona.plans.store_sql import SCANNED_FILES, VALID_VECTOR
 from pomona.session import work_dir
 from pomona.sources.features import FEATURE_COLUMNS, row_digest, row_hash
+from pomona.sources.store import scanned_files
 from pomona.sources.tables import read_table
 
 
@@ -131,3 +133,78 @@ def model_tag_agreement(
     cosine = F.when((n0 > 0) & (n1 > 0), dot(F.col("_v0"), F.col("_v1")) / (n0 * n1))
     diff = F.array_max(F.zip_with("_v0", "_v1", lambda a, b: F.abs(a.cast("double") - b.cast("double"))))
     return both.select("path", cosine.alias("cosine"), diff.alias("max_abs_diff"))
+
+
+def orphan_feature_rows(spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
+    """Feature rows whose path is not a current stored file, grouped by path.
+
+    Paths are compared exactly (case and Unicode form included) with an
+    anti-join on the scanned file paths.
+    """
+    feats = _features(spark, tables_dir).groupBy("path").agg(
+        F.count("*").alias("rows"), F.max("extracted_at").alias("latest_extracted_at")
+    )
+    stored = scanned_files(read_table(spark, tables_dir, "image_files"), root).select("path")
+    return feats.join(stored, "path", "left_anti")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+VALIDATE_FEATURE_ROWS_SQL = """SELECT path, timezone('UTC', extracted_at) AS extracted_at, model_tag,
+  len(features)::INT AS n_values,
+  CASE WHEN features IS NULL THEN 'null_features'
+       WHEN len(features) <> 1280 THEN 'wrong_length'
+       ELSE 'non_finite' END AS reason
+FROM image_features
+WHERE features IS NULL OR len(features) <> 1280
+   OR len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0"""
+
+REPEATED_FEATURE_PATHS_SQL = """SELECT path, count(*) AS rows,
+  count(DISTINCT (label, features, extracted_at, model_tag)) AS distinct_rows,
+  count(DISTINCT [features]) AS distinct_vectors,
+  timezone('UTC', min(extracted_at)) AS first_extracted_at,
+  timezone('UTC', max(extracted_at)) AS last_extracted_at
+FROM image_features GROUP BY path HAVING count(*) >= 2"""
+
+FEATURE_WIDTH_PROFILE_SQL = """SELECT model_tag, len(features)::INT AS n_values, count(*) AS rows,
+  count(DISTINCT path) AS paths,
+  count(*) FILTER (WHERE len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0) AS non_finite_rows
+FROM image_features GROUP BY 1, 2"""
+
+FEATURE_DRIFT_BY_WEEK_SQL = f"""WITH v AS (
+  SELECT DISTINCT path, label, features, extracted_at, model_tag FROM image_features WHERE {VALID_VECTOR}
+)
+SELECT date_trunc('week', timezone('UTC', extracted_at))::DATE AS week, model_tag, count(*) AS rows,
+  avg(sqrt(list_sum(list_transform(features, lambda x: x::DOUBLE * x::DOUBLE)))) AS mean_norm,
+  sum(len(list_filter(features, lambda x: x = 0))) / (count(*) * 1280.0) AS zero_share
+FROM v GROUP BY 1, 2"""
+
+MODEL_TAG_AGREEMENT_SQL = f"""WITH v AS (
+  SELECT DISTINCT path, label, features, extracted_at, model_tag FROM image_features
+  WHERE {VALID_VECTOR} AND model_tag IN ('backbone-a0', 'backbone-a1')
+),
+top AS (
+  SELECT * FROM (SELECT *, max(extracted_at) OVER (PARTITION BY path, model_tag) AS mx FROM v) WHERE extracted_at = mx
+),
+per_tag AS (
+  SELECT path, model_tag, count(*) AS n, any_value(features) AS f FROM top GROUP BY path, model_tag
+),
+ok AS (
+  SELECT path FROM per_tag GROUP BY path HAVING count(*) = 2 AND max(n) = 1
+),
+pairs AS (
+  SELECT o.path, a.f AS fa, b.f AS fb FROM ok o
+  JOIN per_tag a ON a.path = o.path AND a.model_tag = 'backbone-a0'
+  JOIN per_tag b ON b.path = o.path AND b.model_tag = 'backbone-a1'
+)
+SELECT path,
+  CASE WHEN list_sum(list_transform(fa, lambda x: x::DOUBLE * x)) > 0 AND list_sum(list_transform(fb, lambda x: x::DOUBLE * x)) > 0
+       THEN list_sum(list_transform(list_zip(fa, fb), lambda p: p[1]::DOUBLE * p[2]::DOUBLE))
+            / (sqrt(list_sum(list_transform(fa, lambda x: x::DOUBLE * x))) * sqrt(list_sum(list_transform(fb, lambda x: x::DOUBLE * x))))
+  END AS cosine,
+  list_max(list_transform(list_zip(fa, fb), lambda p: abs(p[1]::DOUBLE - p[2]::DOUBLE))) AS max_abs_diff
+FROM pairs"""
+
+ORPHAN_FEATURE_ROWS_SQL = f"""WITH {SCANNED_FILES}
+SELECT path, count(*) AS rows, timezone('UTC', max(extracted_at)) AS latest_extracted_at
+FROM image_features WHERE path NOT IN (SELECT path FROM scanned_files) GROUP BY path"""

@@ -31,6 +31,7 @@ from pomona.sources.store import (
     under_split,
     with_content_md5,
 )
+from pomona.plans.store_sql import CURRENT_FILES, LISTED_FILES, ROOT, SCANNED_FILES, VISIBLE
 from pomona.sources.tables import read_table
 
 
@@ -315,3 +316,105 @@ def url_parent_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second-last '/'-separated element of each page URL, the rule that labels images."""
     pages = read_table(spark, tables_dir, "pages")
     return pages.select("page_id", parent_segment(F.col("url")).alias("segment"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+SCAN_IMAGE_FILES_SQL = f"""WITH {SCANNED_FILES}
+SELECT path, timezone('UTC', modification_time) AS modification_time, length FROM scanned_files"""
+
+FILTER_BY_GLOB_SQL = f"""WITH {SCANNED_FILES}
+SELECT path, string_split(path, '/')[-1] AS name FROM scanned_files
+WHERE string_split(path, '/')[-1] GLOB '*.jpg'"""
+
+SCAN_SPLIT_SQL = f"""WITH {LISTED_FILES}
+SELECT path, label, length FROM listed_files WHERE split = 'Test'"""
+
+LABEL_IMAGES_FROM_PATH_SQL = f"""WITH {SCANNED_FILES}
+SELECT path,
+  CASE WHEN len(string_split(substr(path, {len(ROOT) + 2}), '/')) >= 2
+       THEN string_split(substr(path, {len(ROOT) + 2}), '/')[1] END AS split,
+  string_split(path, '/')[-2] AS label
+FROM scanned_files"""
+
+FILE_INVENTORY_SQL = f"""WITH {SCANNED_FILES},
+segs AS (
+  SELECT length, string_split(substr(path, {len(ROOT) + 2}), '/') AS parts FROM scanned_files
+),
+f AS (
+  SELECT length,
+    CASE WHEN len(parts) >= 2 THEN parts[1] END AS s1,
+    CASE WHEN len(parts) >= 3 THEN parts[2] END AS s2
+  FROM segs
+)
+SELECT 0 AS depth, '' AS prefix, count(*) AS n_files, sum(length)::BIGINT AS bytes FROM f
+UNION ALL
+SELECT 1, s1, count(*), sum(length)::BIGINT FROM f WHERE s1 IS NOT NULL GROUP BY s1
+UNION ALL
+SELECT 2, s1 || '/' || s2, count(*), sum(length)::BIGINT FROM f WHERE s2 IS NOT NULL GROUP BY s1, s2"""
+
+BUCKET_INVENTORY_BY_PREFIX_SQL = """WITH objects AS (SELECT DISTINCT key, size, storage_class FROM bucket_objects)
+SELECT split_part(key, '/', 1) AS top, storage_class, count(*) AS objects, sum(size)::BIGINT AS bytes
+FROM objects GROUP BY 1, 2"""
+
+LISTING_RECONCILIATION_SQL = f"""WITH {CURRENT_FILES},
+scan AS (SELECT path, length, md5(content) AS md5 FROM current_files),
+listing AS (
+  SELECT DISTINCT 's3a://img-lake-q7/' || key AS path, size, lower(etag) AS etag FROM bucket_objects
+  WHERE starts_with(key, 'fruit-dataset/fruit-images/')
+),
+j AS (SELECT coalesce(s.path, l.path) AS path, s.length, s.md5, l.size, l.etag
+      FROM scan s FULL OUTER JOIN listing l ON s.path = l.path)
+SELECT path, 'missing_in_listing' AS status, length AS scan_length, size AS listing_size FROM j WHERE size IS NULL
+UNION ALL SELECT path, 'missing_in_scan', length, size FROM j WHERE length IS NULL
+UNION ALL SELECT path, 'size_mismatch', length, size FROM j WHERE length IS NOT NULL AND size IS NOT NULL AND length <> size
+UNION ALL SELECT path, 'etag_mismatch', length, size FROM j WHERE length IS NOT NULL AND etag IS NOT NULL AND etag <> md5"""
+
+FILE_VERSION_HISTORY_SQL = """WITH v AS (SELECT DISTINCT path, modification_time, length, md5(content) AS m FROM image_files)
+SELECT path,
+  count(DISTINCT (modification_time, m)) AS versions,
+  timezone('UTC', min(modification_time)) AS first_time,
+  timezone('UTC', max(modification_time)) AS last_time,
+  arg_max(length, (modification_time, length)) AS latest_length,
+  count(DISTINCT m) >= 2 AS changed
+FROM v GROUP BY path"""
+
+LABEL_DISTRIBUTION_SQL = f"""WITH {LISTED_FILES},
+c AS (SELECT split, label, count(*) AS images FROM listed_files WHERE split IS NOT NULL GROUP BY split, label)
+SELECT split, label, images, images / sum(images) OVER (PARTITION BY split) AS share FROM c"""
+
+EXACT_DUPLICATE_IMAGES_SQL = f"""WITH {SCANNED_FILES}
+SELECT md5(content) AS content_md5, count(*) AS n_paths,
+  list_sort(list(path)) AS paths, list_sort(list(DISTINCT string_split(path, '/')[-2])) AS labels
+FROM scanned_files GROUP BY 1 HAVING count(*) >= 2"""
+
+TRAIN_TEST_LEAKAGE_SQL = f"""WITH {LISTED_FILES}
+SELECT t.path AS test_path, r.path AS training_path, t.label = r.label AS same_label
+FROM listed_files t JOIN listed_files r ON t.content = r.content
+WHERE t.split = 'Test' AND r.split = 'Training'"""
+
+SKIPPED_FILES_REPORT_SQL = f"""WITH {CURRENT_FILES}
+SELECT path, CASE
+  WHEN starts_with(path, '{ROOT}/') AND NOT ({VISIBLE}) THEN 'hidden'
+  WHEN length = 0 THEN 'empty'
+  WHEN NOT starts_with(path, '{ROOT}/Training/') THEN 'other_split'
+  WHEN NOT ends_with(path, '.jpg') THEN 'name_filter' END AS reason
+FROM current_files
+WHERE NOT (length > 0 AND {VISIBLE} AND starts_with(path, '{ROOT}/Training/') AND ends_with(path, '.jpg'))"""
+
+COUNT_DISTINCT_LABELS_SQL = f"""WITH {LISTED_FILES}
+SELECT count(*) AS labels FROM (SELECT DISTINCT label FROM listed_files WHERE split = 'Training')"""
+
+PREVIEW_LABELLED_PATHS_SQL = f"""WITH {LISTED_FILES}
+SELECT substr(path, 1, 60) AS path_60, substr(label, 1, 60) AS label_60 FROM listed_files
+WHERE split = 'Training' ORDER BY path LIMIT 5"""
+
+STAGE_ROW_COUNTS_SQL = f"""WITH {LISTED_FILES}
+SELECT 'stored_rows' AS stage, (SELECT count(*) FROM image_files) AS n
+UNION ALL SELECT 'listed_files', (SELECT count(*) FROM listed_files WHERE split = 'Training')
+UNION ALL SELECT 'feature_rows', (SELECT count(*) FROM image_features)
+UNION ALL SELECT 'valid_paths', (SELECT count(DISTINCT path) FROM image_features
+  WHERE len(features) = 1280 AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0)"""
+
+URL_PARENT_SEGMENT_SQL = """SELECT page_id,
+  CASE WHEN len(string_split(url, '/')) >= 2 THEN string_split(url, '/')[-2] END AS segment FROM pages"""

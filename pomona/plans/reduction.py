@@ -12,6 +12,7 @@ from pomona.functions.vectors import all_finite, array_to_vector, vector_to_arra
 from pomona.layout import DEFAULT_IMAGE_ROOT, FEATURE_DIM, N_COMPONENTS, TEST, TRAINING
 from pomona.operators.reduce import fit_reduction
 from pomona.operators.reduce import reconstruction_error as residual
+from pomona.plans.store_sql import VALID_ELEMENTS
 from pomona.sources.store import under_split
 from pomona.sources.features import latest_valid_features
 from pomona.sources.tables import read_table
@@ -249,3 +250,14 @@ def project_test_split(
     test = valid.filter(under_split(root, TEST))
     red = fit_reduction(train, k)
     return red.scores(test).select("path", "label", F.col("scores").cast("array<float>").alias("pca_features"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+FIT_FEATURE_SCALER_SQL = f"""WITH {VALID_ELEMENTS}
+SELECT dim::INT AS dim, avg(v) AS mean, coalesce(stddev_samp(v), 0.0) AS std FROM elements GROUP BY dim"""
+
+FEATURE_DIMENSION_STATS_SQL = f"""WITH {VALID_ELEMENTS}
+SELECT dim::INT AS dim, min(v) AS min, max(v) AS max, avg(v) AS mean,
+  avg(CASE WHEN v = 0 THEN 1.0 ELSE 0.0 END) AS zero_share, min(v) = max(v) AS constant
+FROM elements GROUP BY dim"""
