@@ -59,7 +59,7 @@ def glob_regex(glob: str) -> str:
             out.append(".")
         else:
             out.append(re.escape(ch))
-    return "^(?s)" + "".join(out) + "$"
+    return "(?s)^" + "".join(out) + "$"
 
 
 def matches_glob(name: Column, glob: str) -> Column:
