@@ -10,8 +10,8 @@ from pomona.layout import DEFAULT_IMAGE_ROOT, FEATURE_DIM, TRAINING
 from pomona.operators.backbone import broadcast_model, featurize_images, load_grid_backbone
 from pomona.plans.store_sql import LISTED_FILES, VALID_VECTOR
 from pomona.session import work_dir
-from pomona.sinks import SnapshotTable
-from pomona.sources.features import FEATURE_COLUMNS, newest_valid_per_path
+from pomona.sinks import BucketedTable
+from pomona.sources.features import FEATURE_COLUMNS, newest_valid_per_path, valid_rows
 from pomona.sources.store import listed_files
 from pomona.sources.tables import read_table
 
@@ -34,17 +34,18 @@ def upsert_feature_table(
 ) -> DataFrame:
     """Split the stored vectors at ``split_time`` into table and batch, merge, and read the result.
 
-    The table is a :class:`SnapshotTable`: the merge commits a new version,
-    so readers see the table before or after the merge, never a mix.
+    The table is a :class:`BucketedTable`: the merge rewrites only the buckets
+    the batch touches and commits them at once, so readers see the table
+    before or after the merge, never a mix.
     """
     feats = read_table(spark, tables_dir, "image_features")
     boundary = F.lit(split_time).cast("timestamp")
     stored = feats.filter(F.col("extracted_at") < boundary)
     batch = feats.filter(~(F.col("extracted_at") < boundary))
-    table = SnapshotTable(spark, work_dir(spark, "upsert_feature_table"))
-    table.commit(newest_valid_per_path(stored))
-    merged = merge_feature_rows(table.read(), batch)
-    table.commit(merged)
+    table = BucketedTable(spark, work_dir(spark, "upsert_feature_table"), key="path")
+    newest = newest_valid_per_path
+    table.merge(valid_rows(stored.select(*FEATURE_COLUMNS)), newest)
+    table.merge(valid_rows(batch.select(*FEATURE_COLUMNS)), newest)
     return table.read()
 
 

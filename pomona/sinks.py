@@ -115,3 +115,93 @@ class SnapshotTable:
         record = self.spark.createDataFrame([(v,)], "version long")
         record.coalesce(1).write.mode("append").json(self._log)
         return v
+
+
+class BucketedTable:
+    """A key-partitioned table where a merge rewrites only the buckets it touches.
+
+    Rows live in ``<base>/data/v<version>/_bucket=<b>`` folders; each commit
+    appends one record naming the buckets it rewrote. A reader takes, for
+    every bucket, the folder of the latest commit that touched it, so merge
+    cost follows the size of the batch, not of the table, and readers see one
+    committed version or the next, never a mix. Single writer.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, key: str = "path", buckets: int = 64):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    @property
+    def _log(self) -> str:
+        return f"{self.base}/_commits"
+
+    def _commits(self) -> list:
+        try:
+            log = self.spark.read.schema(
+                "version long, batch long, touched array<int>, written array<int>"
+            ).json(self._log)
+            return log.orderBy("version").collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+
+    def version(self) -> int | None:
+        commits = self._commits()
+        return commits[-1].version if commits else None
+
+    def committed_batch(self) -> int | None:
+        batches = [c.batch for c in self._commits() if c.batch is not None]
+        return max(batches) if batches else None
+
+    def bucket_of(self, col: str | None = None):
+        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def _paths(self, buckets: list[int] | None = None) -> list[str]:
+        latest = {}
+        for c in self._commits():
+            written = set(c.written or [])
+            for b in c.touched or []:
+                latest[b] = f"{self.base}/data/v{c.version:08d}/_bucket={b}" if b in written else None
+        wanted = latest if buckets is None else {b: latest.get(b) for b in buckets}
+        return sorted(p for p in wanted.values() if p)
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The committed rows (of some buckets only); None when there are none."""
+        paths = self._paths(buckets)
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def merge(self, batch: DataFrame, combine, batch_id: int | None = None, legacy: bool = False) -> bool:
+        """Rewrite the buckets ``batch`` touches with ``combine(old rows + batch)``.
+
+        Returns False when ``batch_id`` was already committed (a replayed micro-batch).
+        """
+        commits = self._commits()
+        done = [c.batch for c in commits if c.batch is not None]
+        if batch_id is not None and done and batch_id <= max(done):
+            return False
+        keyed = batch.withColumn("_bucket", self.bucket_of())
+        touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
+        if not touched:
+            return False
+        old = self.read(touched)
+        rows = batch if old is None else old.unionByName(batch)
+        merged = combine(rows).withColumn("_bucket", self.bucket_of())
+        version = (commits[-1].version if commits else 0) + 1
+        out = f"{self.base}/data/v{version:08d}"
+        with scoped_conf(self.spark, **{"spark.sql.parquet.writeLegacyFormat": "true" if legacy else "false"}):
+            merged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(out)
+        try:
+            written = sorted(r[0] for r in self.spark.read.parquet(out).select("_bucket").distinct().collect())
+        except Exception as exc:
+            if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            written = []
+        record = self.spark.createDataFrame(
+            [(version, batch_id, touched, written)],
+            "version long, batch long, touched array<int>, written array<int>",
+        )
+        record.coalesce(1).write.mode("append").json(self._log)
+        return True
