@@ -130,10 +130,9 @@ def listing_reconciliation(
     """
     scan = current_versions(with_content_md5(_files(spark, tables_dir)), ("length", "content_md5"))
     key_prefix = root[len(bucket_uri):].strip("/") + "/" if root.startswith(bucket_uri) else root
-    listing = (
-        _objects(spark, tables_dir)
-        .filter(F.col("key").startswith(key_prefix))
-        .select(F.concat(F.lit(bucket_uri), F.col("key")).alias("path"), "size", "etag")
+    objects = read_table(spark, tables_dir, "bucket_objects").filter(F.col("key").startswith(key_prefix))
+    listing = objects.groupBy(F.concat(F.lit(bucket_uri), F.col("key")).alias("path")).agg(
+        F.first("size").alias("size"), F.first("etag").alias("etag")
     )
     both = scan.select("path", "length", "content_md5").join(listing, "path", "full_outer")
     statuses = F.filter(
@@ -239,15 +238,20 @@ def exact_duplicate_images(spark: SparkSession, tables_dir: str, root: str = DEF
 
 
 def train_test_leakage(spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
-    """Pairs of a listed Test file and a listed Training file with identical bytes."""
-    listed = _listed_both_splits(spark, tables_dir, root, payload=("length", "content_md5"))
-    test = listed.filter(F.col("split") == TEST).select(
-        F.col("path").alias("test_path"), F.col("label").alias("_tl"), "content_md5", "length"
-    )
-    train = listed.filter(F.col("split") == TRAINING).select(
-        F.col("path").alias("training_path"), F.col("label").alias("_rl"), "content_md5", "length"
-    )
-    pairs = test.join(train, ["content_md5", "length"])
+    """Pairs of a listed Test file and a listed Training file with identical bytes.
+
+    Each split is listed on its own, so its path prefix reaches the scan; the
+    sides are joined on content hash and length.
+    """
+    files = with_content_md5(_files(spark, tables_dir))
+
+    def side(split: str, path_name: str, label_name: str) -> DataFrame:
+        listed = listed_files(files, root, split, payload=("length", "content_md5"))
+        return listed.select(
+            F.col("path").alias(path_name), F.col("label").alias(label_name), "content_md5", "length"
+        )
+
+    pairs = side(TEST, "test_path", "_tl").join(side(TRAINING, "training_path", "_rl"), ["content_md5", "length"])
     return pairs.select(
         "test_path", "training_path", F.coalesce(F.col("_tl") == F.col("_rl"), F.lit(False)).alias("same_label")
     )
