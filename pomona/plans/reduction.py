@@ -261,3 +261,26 @@ FEATURE_DIMENSION_STATS_SQL = f"""WITH {VALID_ELEMENTS}
 SELECT dim::INT AS dim, min(v) AS min, max(v) AS max, avg(v) AS mean,
   avg(CASE WHEN v = 0 THEN 1.0 ELSE 0.0 END) AS zero_share, min(v) = max(v) AS constant
 FROM elements GROUP BY dim"""
+
+
+def approx_feature_quantiles(
+    spark: SparkSession,
+    tables_dir: str,
+    probabilities: tuple[float, ...] = (0.5, 0.9, 0.99),
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of every dimension over valid vectors.
+
+    Elements are exploded to ``(dim, value)`` and summarised by
+    ``percentile_approx`` (a mergeable quantile sketch built per partition
+    before the shuffle); every reported value is one of the data values, with
+    rank error at most ``1 / accuracy`` of the row count.
+    """
+    valid = valid_features(spark, tables_dir)
+    cells = valid.select(F.posexplode("features").alias("dim", "v"))
+    q = cells.groupBy("dim").agg(F.percentile_approx("v", list(probabilities), accuracy).alias("q"))
+    names = ["q50", "q90", "q99"] if len(probabilities) == 3 else [f"q{i}" for i in range(len(probabilities))]
+    return q.select(
+        F.col("dim").cast("int").alias("dim"),
+        *[F.col("q").getItem(i).cast("float").alias(n) for i, n in enumerate(names)],
+    )

@@ -98,3 +98,27 @@ def test_lloyd_kmeans_fixed_point(spark):
     d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
     own = d[np.arange(len(x)), labels]
     assert np.all(own <= d.min(axis=1) * (1 + 1e-6) + 1e-12)
+
+
+def test_near_duplicate_pairs_on_tables(spark):
+    from pomona.plans.neighbours import near_duplicate_pairs
+    from pomona.plans.reduction import valid_features
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.1")
+    rows = valid_features(spark, folder).collect()
+    x = np.array([r.features for r in rows], dtype=np.float64)
+    paths = [r.path for r in rows]
+    n = np.linalg.norm(x, axis=1)
+    keep = n > 0
+    u = x[keep] / n[keep, None]
+    kept = [p for p, k in zip(paths, keep) if k]
+    c = u @ u.T
+    want = {}
+    for i in range(len(kept)):
+        for j in range(len(kept)):
+            if kept[i] < kept[j] and c[i, j] >= 0.995:
+                want[(kept[i], kept[j])] = c[i, j]
+    got = {(r.path_a, r.path_b): r.cosine for r in near_duplicate_pairs(spark, folder).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
