@@ -58,6 +58,24 @@ def _stack(arrow_list: pa.Array) -> np.ndarray:
     return flat.reshape(n, -1) if n else np.zeros((0, 0))
 
 
+def smallest_ids_per_vector(rows: DataFrame, keep: int, salts: int = 256) -> DataFrame:
+    """Rows ``cid, cvec`` reduced to the ``keep`` smallest ids of every distinct vector.
+
+    Exact copies tie on distance, and ties go to the smallest id, so no search
+    ever needs more than ``keep`` copies of one vector. The top ids are found
+    in two ranked steps: first within (vector, salt) groups, then among the
+    survivors of each vector, so a vector shared by a large share of the rows
+    is never ranked whole in one task.
+    """
+    keyed = rows.withColumn("_vk", F.struct(F.xxhash64("cvec").alias("a"), F.hash("cvec").alias("b")))
+    salted = keyed.withColumn("_salt", F.pmod(F.xxhash64("cid"), F.lit(salts)))
+    first = Window.partitionBy("_vk", "_salt").orderBy("cid")
+    survivors = salted.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= keep)
+    second = Window.partitionBy("_vk").orderBy("cid")
+    top = survivors.withColumn("_r", F.row_number().over(second)).filter(F.col("_r") <= keep)
+    return top.select("cid", "cvec")
+
+
 def build_cells(
     candidates: DataFrame,
     id_col: str,
@@ -65,12 +83,18 @@ def build_cells(
     cell_size: int = 256,
     max_cells: int = 4096,
     seed: int = 17,
+    keep_copies: int | None = None,
 ) -> CellIndex:
-    """Group candidate vectors (array<double>) into bounded cells."""
+    """Group candidate vectors (array<double>) into bounded cells.
+
+    With ``keep_copies`` only that many smallest ids of each distinct vector
+    are indexed (enough for k-nearest search with ties broken by id).
+    """
     spark = candidates.sparkSession
-    cand = candidates.select(F.col(id_col).alias("cid"), F.col(vec_col).alias("cvec")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    cand = candidates.select(F.col(id_col).alias("cid"), F.col(vec_col).alias("cvec"))
+    if keep_copies is not None:
+        cand = smallest_ids_per_vector(cand, keep_copies)
+    cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
     n = cand.count()
     if n == 0:
         raise ValueError("no candidate rows")

@@ -122,3 +122,22 @@ def test_near_duplicate_pairs_on_tables(spark):
     got = {(r.path_a, r.path_b): r.cosine for r in near_duplicate_pairs(spark, folder).collect()}
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
+
+
+def test_knn_with_a_large_group_of_copies(spark):
+    base = _clustered(150, 4, 5)
+    copies = np.repeat(base[:1], 120, axis=0)
+    cand = np.vstack([base, copies])
+    cids = [f"c{i:04d}" for i in range(len(cand))]
+    qs = np.vstack([base[:1], _clustered(20, 4, 5)])
+    qids = [f"q{i:03d}" for i in range(len(qs))]
+    index = build_cells(
+        _frame(spark, cids, cand, "cid", "cvec"), "cid", "cvec", cell_size=30, keep_copies=5
+    )
+    assert int(index.size.sum()) <= len(base) + 5
+    found = knn(_frame(spark, qids, qs, "qid", "qvec"), index, 5).collect()
+    d = _brute(qs, cand, 5)
+    for i, q in enumerate(qids):
+        order = sorted(range(len(cids)), key=lambda j: (d[i, j], cids[j]))[:5]
+        got = [r.cid for r in sorted((r for r in found if r.qid == q), key=lambda r: r.rank)]
+        assert got == [cids[j] for j in order]
