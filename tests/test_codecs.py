@@ -77,3 +77,41 @@ def test_failures_have_reasons():
     assert failure_reason(b"") == "not_an_image"
     assert try_decode(b"\xff\xd8\xff\xe0 cut") is None
     assert sniff_format(b"GIF89a....") == "gif"
+
+
+def _jvm_jpeg(spark, rgb: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Encode with the JVM's JPEG writer and decode with its reader, for reference pixels."""
+    jvm = spark._jvm
+    kind = jvm.java.awt.image.BufferedImage
+    h, w, _ = rgb.shape
+    img = kind(w, h, kind.TYPE_INT_RGB)
+    for y in range(h):
+        for x in range(w):
+            r, g, b = (int(v) for v in rgb[y, x])
+            img.setRGB(x, y, (r << 16) | (g << 8) | b)
+    out = jvm.java.io.ByteArrayOutputStream()
+    jvm.javax.imageio.ImageIO.write(img, "jpg", out)
+    data = bytes(out.toByteArray())
+    back = jvm.javax.imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(data))
+    ref = np.zeros((h, w, 3), dtype=np.int32)
+    for y in range(h):
+        for x in range(w):
+            v = back.getRGB(x, y)
+            ref[y, x] = [(v >> 16) & 255, (v >> 8) & 255, v & 255]
+    return data, ref
+
+
+def test_jpeg_matches_the_jvm_decoder(spark):
+    from pomona.functions.jpeg import decode_baseline
+
+    rng = np.random.default_rng(9)
+    for h, w in [(16, 16), (23, 37), (40, 9)]:
+        yy, xx = np.mgrid[0:h, 0:w]
+        smooth = np.stack([128 + 100 * np.sin(xx / 5), 128 + 100 * np.cos(yy / 7), (xx * 7 + yy * 3) % 256], 2)
+        rgb = np.clip(smooth + rng.normal(0, 10, (h, w, 3)), 0, 255).astype(np.uint8)
+        data, ref = _jvm_jpeg(spark, rgb)
+        channels, out = decode_baseline(data)
+        assert channels == 3 and out.shape == (h, w, 3)
+        assert np.abs(out.astype(int) - ref).max() <= 2
+        assert failure_reason(data) is None
+        assert failure_reason(data[: len(data) // 2]) == "truncated"
