@@ -34,6 +34,8 @@ from pomona.functions.vectors import array_to_vector, euclidean, vector_to_array
 BOUND_SLACK = 1e-9
 # Queries whose bounds are evaluated together inside one task.
 QUERY_CHUNK = 64
+# Sampled candidates per cell when fitting cell centres.
+CENTRE_SAMPLE_PER_CELL = 64
 
 
 @dataclass
@@ -101,8 +103,12 @@ def build_cells(
     target = max(cell_size, math.ceil(n / max_cells))
     n_clusters = max(1, min(max_cells, math.ceil(n / target)))
     if n_clusters > 1:
+        # Centres only shape the cells (bounds keep every search exact), so they
+        # are fitted on a sample of bounded size.
+        fraction = min(1.0, CENTRE_SAMPLE_PER_CELL * n_clusters / n)
+        sample = cand.sample(fraction=fraction, seed=seed) if fraction < 1.0 else cand
         model = KMeans(k=n_clusters, seed=seed, maxIter=10, featuresCol="_v").fit(
-            cand.select(array_to_vector("cvec").alias("_v"))
+            sample.select(array_to_vector("cvec").alias("_v"))
         )
         centres = np.array(model.clusterCenters(), dtype=np.float64)
     else:
