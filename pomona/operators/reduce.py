@@ -130,11 +130,13 @@ def fit_reduction(df: DataFrame, k: int, features_col: str = "features") -> Redu
 
     The input must already be valid (equal lengths, finite values). Raises
     :class:`ReductionInputError` for fewer than two rows, all-constant data or
-    ``k`` above the width.
+    ``k`` above the width. An input the caller already persisted is read as
+    is; otherwise the vectors are persisted for the duration of the fit.
     """
-    vec = df.select(array_to_vector(F.col(features_col)).alias("_vec")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    cached = df.storageLevel.useMemory or df.storageLevel.useDisk
+    vec = df.select(array_to_vector(F.col(features_col)).alias("_vec"))
+    if not cached:
+        vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = vec.count()
         if n < 2:
@@ -151,7 +153,8 @@ def fit_reduction(df: DataFrame, k: int, features_col: str = "features") -> Redu
         ratios = pca.explainedVariance.toArray()
         return Reduction(scaler=scaler, pca=pca, signs=signs, ratios=ratios, n_rows=n)
     finally:
-        vec.unpersist()
+        if not cached:
+            vec.unpersist()
 
 
 def reconstruction_error(scored: DataFrame) -> F.Column:

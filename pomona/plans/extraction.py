@@ -14,6 +14,7 @@ import logging
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +105,7 @@ def reduce_features(
 ) -> ReductionRun:
     """Validate, fit and write ``reduced``, ``quarantine``, ``scaler`` and ``axes`` under ``out_dir``."""
     quarantine = sinks.write_parquet(invalid_feature_rows(features, dim), f"{out_dir}/quarantine")
-    valid = latest_valid_features(features, dim)
+    valid = latest_valid_features(features, dim).persist(StorageLevel.MEMORY_AND_DISK)
     red = fit_reduction(valid, k)
     scored = red.scores(valid).select(
         "path", "label", F.col("scores").cast("array<float>").alias("pca_features")
@@ -112,6 +113,7 @@ def reduce_features(
     reduced = sinks.write_reduced(scored, f"{out_dir}/reduced")
     scaler = sinks.write_parquet(red.scaler_table(spark), f"{out_dir}/scaler")
     axes = sinks.write_parquet(red.loadings_table(spark), f"{out_dir}/axes")
+    valid.unpersist()
     back = spark.read.parquet(reduced)
     stats = back.agg(F.count("*").alias("n"), F.count_distinct(F.struct("label")).alias("c")).first()
     pct = round(float(red.ratios.sum()) * 100.0, 2)

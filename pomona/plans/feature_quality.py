@@ -148,7 +148,7 @@ def orphan_feature_rows(spark: SparkSession, tables_dir: str, root: str = DEFAUL
     return feats.join(stored, "path", "left_anti")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 VALIDATE_FEATURE_ROWS_SQL = """SELECT path, timezone('UTC', extracted_at) AS extracted_at, model_tag,
   len(features)::INT AS n_values,

@@ -322,7 +322,7 @@ def url_parent_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select("page_id", parent_segment(F.col("url")).alias("segment"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 SCAN_IMAGE_FILES_SQL = f"""WITH {SCANNED_FILES}
 SELECT path, timezone('UTC', modification_time) AS modification_time, length FROM scanned_files"""

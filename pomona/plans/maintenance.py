@@ -103,7 +103,7 @@ def resume_feature_extraction(spark: SparkSession, tables_dir: str, root: str =
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 RESUME_FEATURE_EXTRACTION_SQL = f"""WITH {LISTED_FILES},
 per_path AS (

@@ -24,7 +24,7 @@ def backbone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weight_summary(read_table(spark, tables_dir, "model_weights"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 BACKBONE_SUMMARY_SQL = """SELECT layer, len(shape)::INT AS dims, len("values")::BIGINT AS n_values,
   coalesce(list_product(shape)::BIGINT = len("values")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,7 +48,9 @@ def valid_features(spark: SparkSession, tables_dir: str, dim: int = FEATURE_DIM)
 
 
 def _fit(spark: SparkSession, tables_dir: str, k: int = N_COMPONENTS, rows: DataFrame | None = None):
+    """Valid rows (persisted, so the fit and the scoring share one aggregation) and the fit."""
     valid = rows if rows is not None else valid_features(spark, tables_dir)
+    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
     return valid, fit_reduction(valid, k)
 
 
@@ -245,14 +248,14 @@ def project_test_split(
     spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT, k: int = N_COMPONENTS
 ) -> DataFrame:
     """Fit scaler and axes on training rows only, then score the test rows."""
-    valid = valid_features(spark, tables_dir)
+    valid = valid_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     train = valid.filter(under_split(root, TRAINING))
     test = valid.filter(under_split(root, TEST))
     red = fit_reduction(train, k)
     return red.scores(test).select("path", "label", F.col("scores").cast("array<float>").alias("pca_features"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 FIT_FEATURE_SCALER_SQL = f"""WITH {VALID_ELEMENTS}
 SELECT dim::INT AS dim, avg(v) AS mean, coalesce(stddev_samp(v), 0.0) AS std FROM elements GROUP BY dim"""

@@ -1,6 +1,6 @@
-"""SQL fragments describing the store listing rules, for reference queries in DuckDB.
+"""SQL fragments describing the store listing rules, for result statements in DuckDB.
 
-The reference queries restate what a job returns in plain SQL over the input
+The result statements restate what a job returns in plain SQL over the input
 tables (registered as views under their names). They are used by the tests
 to check the Spark jobs; they are not part of the jobs.
 """

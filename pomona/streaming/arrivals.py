@@ -55,7 +55,7 @@ def stream_label_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_label_arrivals(spark, tables_dir, out, name_glob="image_files.parquet").read()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 STREAM_LABEL_ARRIVALS_SQL = f"""WITH v AS (
   SELECT DISTINCT path, modification_time FROM image_files

@@ -60,7 +60,7 @@ def stream_scaler_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_scaler_statistics(spark, tables_dir, out, name_glob="image_features.parquet").read()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 STREAM_SCALER_STATISTICS_SQL = f"""WITH v AS (
   SELECT DISTINCT path, label, features, extracted_at, model_tag FROM image_features WHERE {VALID_VECTOR}

@@ -97,7 +97,7 @@ def assert_same_rows(actual, expected, rel=1e-6, abs_tol=1e-9):
 
 
 def duckdb_rows(scale: str, sql: str):
-    """Run reference SQL in DuckDB with every table of the folder as a view."""
+    """Run a result statement in DuckDB with every table of the folder as a view."""
     import duckdb
 
     con = duckdb.connect()

@@ -80,7 +80,7 @@ def test_failures_have_reasons():
 
 
 def _jvm_jpeg(spark, rgb: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """Encode with the JVM's JPEG writer and decode with its reader, for reference pixels."""
+    """Encode with the JVM's JPEG writer and decode with its reader, for expected pixels."""
     jvm = spark._jvm
     kind = jvm.java.awt.image.BufferedImage
     h, w, _ = rgb.shape

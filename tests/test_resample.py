@@ -36,7 +36,7 @@ def _axis(values: np.ndarray, out_size: int) -> np.ndarray:
     return np.clip(np.floor(out + 0.5), 0, 255)
 
 
-def _reference(rgb: np.ndarray, h: int, w: int) -> np.ndarray:
+def _by_definition(rgb: np.ndarray, h: int, w: int) -> np.ndarray:
     horiz = _axis(rgb.transpose(0, 2, 1).astype(float), w).transpose(0, 2, 1)
     vert = _axis(horiz.transpose(1, 2, 0), h).transpose(2, 0, 1)
     return vert.astype(np.uint8)
@@ -46,7 +46,7 @@ def test_matches_definition_when_growing_and_shrinking():
     rng = np.random.default_rng(5)
     for shape, size in [((7, 5, 3), (12, 9)), ((30, 17, 3), (8, 11)), ((10, 10, 3), (10, 10))]:
         rgb = rng.integers(0, 256, shape, dtype=np.uint8)
-        diff = np.abs(resize_rgb(rgb, *size).astype(int) - _reference(rgb, *size).astype(int))
+        diff = np.abs(resize_rgb(rgb, *size).astype(int) - _by_definition(rgb, *size).astype(int))
         # Sums taken in another order may round a value sitting on .5 the other way.
         assert diff.max() <= 1
         assert (diff == 0).mean() > 0.99

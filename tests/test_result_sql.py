@@ -51,7 +51,7 @@ KEY_ONLY = {"scan_image_files": 1}
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_result_sql(spark, name, scale):
     job, sql = CASES[name]
     actual = job(spark, data_dir(scale)).collect()
     expected = duckdb_rows(scale, sql)
