@@ -112,7 +112,7 @@ class OnnxBackbone:
             x = np.transpose(x, (0, 3, 1, 2))
         name = self._session.get_inputs()[0].name
         (out,) = self._session.run([self.output], {name: x})
-        return {"features": out.reshape(out.shape[0], -1)}
+        return {"features": out.reshape(out.shape[0], -1).astype(np.float64)}
 
 
 def broadcast_model(spark: SparkSession, model) -> object:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pomona import sinks
 from pomona.layout import DEFAULT_IMAGE_ROOT, FEATURE_DIM, N_COMPONENTS, TRAINING
-from pomona.operators.backbone import broadcast_model, featurize_images, load_grid_backbone
+from pomona.operators.backbone import OnnxBackbone, broadcast_model, featurize_images, load_grid_backbone
 from pomona.operators.reduce import fit_reduction
 from pomona.plans.feature_quality import invalid_feature_rows
 from pomona.session import work_dir
@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 
 # Listed images per inference task when sizing the rebalance before inference.
 IMAGES_PER_TASK = 512
+# Largest serialised model read to the driver and broadcast.
+MAX_MODEL_BYTES = 512 * 1024 * 1024
 
 
 @dataclass
@@ -46,7 +48,7 @@ class ExtractionRun:
 def extract_features(
     spark: SparkSession,
     files: DataFrame,
-    weights: DataFrame,
+    backbone,
     out_dir: str,
     root: str = DEFAULT_IMAGE_ROOT,
     split: str = TRAINING,
@@ -63,7 +65,7 @@ def extract_features(
     partitions = max(spark.sparkContext.defaultParallelism, math.ceil(images / IMAGES_PER_TASK))
     log.info("listed %d images in %d classes; inference over %d partitions", images, classes, partitions)
     listed = listed_files(files, root, split, with_content=True).repartition(partitions)
-    model = broadcast_model(spark, load_grid_backbone(weights))
+    model = broadcast_model(spark, backbone)
     staged = featurize_images(listed, model, passthrough=("path", "label"), keep_failures=True)
     staging = f"{out_dir}/_staging"
     sinks.write_parquet(staged, staging)
@@ -80,13 +82,47 @@ def extract_image_features(spark: SparkSession, tables_dir: str, root: str = DEF
     run = extract_features(
         spark,
         read_table(spark, tables_dir, "image_files"),
-        read_table(spark, tables_dir, "model_weights"),
+        load_grid_backbone(read_table(spark, tables_dir, "model_weights")),
         work_dir(spark, "extract_image_features"),
         root,
     )
     return spark.read.parquet(run.features_path)
 
 
+def load_onnx_backbone(spark: SparkSession, model_path: str, output: str, input_size: int = 224) -> OnnxBackbone:
+    """Read a serialised ONNX model with Spark (one file, size-checked) into a backbone."""
+    meta = spark.read.format("binaryFile").load(model_path).select("path", "length")
+    rows = meta.collect()
+    if len(rows) != 1:
+        raise ValueError(f"expected one model file at {model_path}, found {len(rows)}")
+    if rows[0].length > MAX_MODEL_BYTES:
+        raise ValueError(f"model file of {rows[0].length} bytes exceeds {MAX_MODEL_BYTES}")
+    content = spark.read.format("binaryFile").load(model_path).select("content").first()["content"]
+    return OnnxBackbone(bytes(content), output=output, input_size=input_size)
+
+
+def extract_mobilenet_features(
+    spark: SparkSession,
+    tables_dir: str,
+    model_path: str,
+    output: str = "features",
+    root: str = DEFAULT_IMAGE_ROOT,
+) -> DataFrame:
+    """Feature table from a user-supplied ONNX backbone (for example MobileNetV2 cut before its classifier).
+
+    ``output`` names the pooled-feature output of the model; inputs are
+    224 x 224 RGB images scaled to -1..1 in NHWC order.
+    """
+    run = extract_features(
+        spark,
+        read_table(spark, tables_dir, "image_files"),
+        load_onnx_backbone(spark, model_path, output),
+        work_dir(spark, "extract_mobilenet_features"),
+        root,
+    )
+    return spark.read.parquet(run.features_path)
+
+
 @dataclass
 class ReductionRun:
     reduced_path: str
@@ -149,7 +185,7 @@ def image_tree_to_components(
     extraction = extract_features(
         spark,
         read_table(spark, tables_dir, "image_files"),
-        read_table(spark, tables_dir, "model_weights"),
+        load_grid_backbone(read_table(spark, tables_dir, "model_weights")),
         f"{out}/extract",
         root,
     )

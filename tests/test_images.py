@@ -162,3 +162,19 @@ def test_listing_rules(spark, store):
 def test_decode_matches_generated_bytes():
     rgb = RNG.integers(0, 256, (4, 4, 3), dtype=np.uint8)
     assert np.array_equal(decode(png_bytes(rgb))[1], rgb)
+
+
+def test_onnx_backbone_extraction(spark, store):
+    from pomona.plans.extraction import extract_mobilenet_features
+    from tests.onnxgen import channel_mean_model
+
+    folder, pixels = store
+    model_dir = tempfile.mkdtemp(prefix="pomona-model-")
+    model_path = os.path.join(model_dir, "pool.onnx")
+    with open(model_path, "wb") as fh:
+        fh.write(channel_mean_model(224, output="pooled"))
+    got = {r.path: r for r in extract_mobilenet_features(spark, folder, model_path, output="pooled").collect()}
+    assert set(got) == set(pixels)
+    for path, (_, rgb) in pixels.items():
+        expect = (resize_rgb(rgb, 224, 224).astype(np.float64) / 127.5 - 1.0).mean(axis=(0, 1))
+        assert np.allclose(got[path].features, expect, atol=1e-5)
