@@ -40,8 +40,8 @@ def run_feature_upserts(
         done = table.committed_batch()
         if done is not None and batch_id <= done:
             return
-        bad = invalid_feature_rows(batch, dim).withColumn("batch_id", F.lit(batch_id))
-        bad.write.mode("append").partitionBy("batch_id").parquet(quarantine)
+        bad = invalid_feature_rows(batch, dim)
+        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         table.merge(valid_rows(batch.select(*FEATURE_COLUMNS), dim), newest, batch_id)
 
     run_available(stream, f"{out_dir}/checkpoint", merge)
