@@ -88,3 +88,71 @@ def bmp_bytes(rgb: np.ndarray) -> bytes:
     header = struct.pack("<2sIHHI", b"BM", 54 + len(rows), 0, 0, 54)
     info = struct.pack("<IiiHHIIiiII", 40, w, h, 1, 24, 0, len(rows), 2835, 2835, 0, 0)
     return header + info + rows
+
+
+def _lzw(indices: np.ndarray, min_size: int) -> bytes:
+    """GIF LZW encoding with a clear code at the start and whenever the table fills."""
+    clear, stop = 1 << min_size, (1 << min_size) + 1
+    codes = []
+    table = {bytes([i]): i for i in range(clear)}
+    size = min_size + 1
+    nxt = stop + 1
+    sizes = []
+    codes.append(clear)
+    sizes.append(size)
+    w = b""
+    for v in indices.tolist():
+        wc = w + bytes([v])
+        if wc in table:
+            w = wc
+            continue
+        codes.append(table[w])
+        sizes.append(size)
+        if nxt < 4096:
+            table[wc] = nxt
+            nxt += 1
+            if nxt - 1 == (1 << size) and size < 12:
+                size += 1
+        else:
+            codes.append(clear)
+            sizes.append(size)
+            table = {bytes([i]): i for i in range(clear)}
+            size = min_size + 1
+            nxt = stop + 1
+        w = bytes([v])
+    if w:
+        codes.append(table[w])
+        sizes.append(size)
+    codes.append(stop)
+    sizes.append(size)
+    acc, nbits, out = 0, 0, bytearray()
+    for c, s in zip(codes, sizes):
+        acc |= c << nbits
+        nbits += s
+        while nbits >= 8:
+            out.append(acc & 0xFF)
+            acc >>= 8
+            nbits -= 8
+    if nbits:
+        out.append(acc & 0xFF)
+    return bytes(out)
+
+
+def gif_bytes(indices: np.ndarray, palette: np.ndarray, local: bool = False, interlace: bool = False) -> bytes:
+    """Single-frame GIF of palette indices (h, w) with a 2**n-entry palette."""
+    h, w = indices.shape
+    bits = int(np.log2(len(palette))) - 1
+    table = palette.astype(np.uint8).tobytes()
+    head = b"GIF89a" + struct.pack("<HHBBB", w, h, 0 if local else 0x80 | bits, 0, 0)
+    if not local:
+        head += table
+    rows = indices
+    if interlace:
+        order = list(range(0, h, 8)) + list(range(4, h, 8)) + list(range(2, h, 4)) + list(range(1, h, 2))
+        rows = indices[order]
+    flags = (0x80 | bits if local else 0) | (0x40 if interlace else 0)
+    desc = b"\x2c" + struct.pack("<HHHHB", 0, 0, w, h, flags) + (table if local else b"")
+    min_size = max(2, bits + 1)
+    data = _lzw(rows.reshape(-1).astype(np.uint8), min_size)
+    blocks = b"".join(bytes([len(data[i : i + 255])]) + data[i : i + 255] for i in range(0, len(data), 255))
+    return head + desc + bytes([min_size]) + blocks + b"\x00" + b"\x3b"

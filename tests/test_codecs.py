@@ -115,3 +115,18 @@ def test_jpeg_matches_the_jvm_decoder(spark):
         assert np.abs(out.astype(int) - ref).max() <= 2
         assert failure_reason(data) is None
         assert failure_reason(data[: len(data) // 2]) == "truncated"
+
+
+def test_gif_global_local_and_interlaced():
+    from tests.imagegen import gif_bytes
+
+    palette = RNG.integers(0, 256, (16, 3), dtype=np.uint8)
+    for local, interlace in [(False, False), (True, False), (False, True)]:
+        idx = RNG.integers(0, 16, (19, 23), dtype=np.uint8)
+        channels, out = decode(gif_bytes(idx, palette, local=local, interlace=interlace))
+        assert channels == 3
+        assert np.array_equal(out, palette[idx])
+    big = RNG.integers(0, 16, (90, 120), dtype=np.uint8)
+    assert np.array_equal(decode(gif_bytes(big, palette))[1], palette[big])
+    data = gif_bytes(big, palette)
+    assert failure_reason(data[: len(data) // 2]) == "truncated"
