@@ -178,3 +178,26 @@ def test_onnx_backbone_extraction(spark, store):
     for path, (_, rgb) in pixels.items():
         expect = (resize_rgb(rgb, 224, 224).astype(np.float64) / 127.5 - 1.0).mean(axis=(0, 1))
         assert np.allclose(got[path].features, expect, atol=1e-5)
+
+
+def test_whole_flow_outputs_agree(spark, store):
+    import glob as globmod
+
+    folder, pixels = store
+    summary = extraction.image_tree_to_components(spark, folder).first()
+    features = spark.read.parquet(summary.features_path)
+    reduced = spark.read.parquet(summary.reduced_path)
+    parts = globmod.glob(os.path.join(summary.csv_path.replace("file:", ""), "part-*.csv"))
+    assert len(parts) == 1
+    with open(parts[0]) as fh:
+        lines = fh.read().splitlines()
+    assert lines[0].split(",")[:3] == ["label", "f_0", "f_1"] and len(lines[0].split(",")) == 51
+    assert features.count() == reduced.count() == len(lines) - 1 == summary.images == len(pixels)
+    assert summary.classes == 5 and summary.original_dim == 1280 and summary.pca_dim == 50
+    x = np.array([r.features for r in features.orderBy("path").collect()], dtype=np.float64)
+    std = x.std(axis=0, ddof=1)
+    z = np.where(std > 0, (x - x.mean(axis=0)) / np.where(std > 0, std, 1), 0.0)
+    vals = np.linalg.eigvalsh(np.cov(z, rowvar=False))[::-1]
+    assert abs(summary.variance_pct - round(100 * vals[:50].sum() / vals.sum(), 2)) < 0.05
+    quarantined = spark.read.parquet(summary.features_path.rsplit("/", 1)[0] + "/quarantine").count()
+    assert quarantined == 2
