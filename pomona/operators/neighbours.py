@@ -269,7 +269,7 @@ def knn(
     index: CellIndex,
     k: int,
     exact: bool = True,
-    extra_cells: int = 1,
+    extra_cells: int = 2,
     exclude_self: bool = False,
 ) -> DataFrame:
     """``qid, rank, cid, distance`` for the ``k`` nearest candidates of each query.

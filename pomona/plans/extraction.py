@@ -45,6 +45,28 @@ class ExtractionRun:
     partitions: int
 
 
+def listing_counts(spark: SparkSession, files: DataFrame, root: str, split: str) -> tuple[int, int, int]:
+    """Listed images, classes (null counts as one) and the inference partition count.
+
+    Reads metadata only; the partition count gives each inference task about
+    :data:`IMAGES_PER_TASK` images and never fewer tasks than the cluster has cores.
+    """
+    meta = listed_files(files, root, split)
+    counts = meta.agg(F.count("*").alias("n"), F.count_distinct(F.struct("label")).alias("c")).first()
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(counts["n"] / IMAGES_PER_TASK))
+    return counts["n"], counts["c"], partitions
+
+
+def partition_profile(spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
+    """Images and bytes per inference partition after the rebalance extraction applies."""
+    files = read_table(spark, tables_dir, "image_files")
+    _, _, partitions = listing_counts(spark, files, root, TRAINING)
+    spread = listed_files(files, root, TRAINING).repartition(partitions)
+    return spread.groupBy(F.spark_partition_id().alias("partition")).agg(
+        F.count("*").alias("images"), F.sum("length").alias("bytes")
+    )
+
+
 def extract_features(
     spark: SparkSession,
     files: DataFrame,
@@ -59,10 +81,7 @@ def extract_features(
     rebalance before inference; the staged inference output is written once
     and both tables are split from it.
     """
-    listed_meta = listed_files(files, root, split)
-    counts = listed_meta.agg(F.count("*").alias("n"), F.count_distinct(F.struct("label")).alias("c")).first()
-    images, classes = counts["n"], counts["c"]
-    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(images / IMAGES_PER_TASK))
+    images, classes, partitions = listing_counts(spark, files, root, split)
     log.info("listed %d images in %d classes; inference over %d partitions", images, classes, partitions)
     listed = listed_files(files, root, split, with_content=True).repartition(partitions)
     model = broadcast_model(spark, backbone)
