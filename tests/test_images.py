@@ -201,3 +201,10 @@ def test_whole_flow_outputs_agree(spark, store):
     assert abs(summary.variance_pct - round(100 * vals[:50].sum() / vals.sum(), 2)) < 0.05
     quarantined = spark.read.parquet(summary.features_path.rsplit("/", 1)[0] + "/quarantine").count()
     assert quarantined == 2
+
+
+def test_partition_profile_covers_every_listed_image(spark, store):
+    folder, pixels = store
+    rows = extraction.partition_profile(spark, folder).collect()
+    assert sum(r.images for r in rows) == len(pixels) + 2
+    assert len(rows) <= spark.sparkContext.defaultParallelism
