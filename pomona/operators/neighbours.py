@@ -277,7 +277,8 @@ def knn(
     ``queries`` has ``qid`` and ``qvec``. Ranks follow distance, ties by
     ascending ``cid``. With ``exact`` the search is exhaustive in effect: a
     second round visits every cell whose lower bound does not exceed the
-    query's k-th distance. Without it only the first cells are visited (plus
+    query's k-th distance (with a single cell the first round already saw
+    every candidate). Without it only the first cells are visited (plus
     ``extra_cells``), which trades recall for speed. ``exclude_self`` drops a
     candidate equal to its query id.
     """
@@ -286,7 +287,7 @@ def knn(
     if exclude_self:
         first = first.filter(F.col("qid") != F.col("cid"))
     top = _top_k(first, k).persist(StorageLevel.MEMORY_AND_DISK)
-    if exact:
+    if exact and len(index.cell_ids) > 1:
         found = top.groupBy("qid").agg(F.max("distance").alias("_kth"), F.count("*").alias("_n"))
         bounded = queries.join(found, "qid", "left").select(
             "qid",
