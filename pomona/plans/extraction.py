@@ -75,11 +75,12 @@ def extract_features(
     root: str = DEFAULT_IMAGE_ROOT,
     split: str = TRAINING,
 ) -> ExtractionRun:
-    """List, featurise and write: ``<out_dir>/features`` and ``<out_dir>/quarantine``.
+    """List, featurise and write ``features``, ``quarantine`` and ``report`` under ``out_dir``.
 
     The listing is counted from metadata only (no bytes read) to size the
     rebalance before inference; the staged inference output is written once
-    and both tables are split from it.
+    and both tables are split from it. The one-row report holds the listed
+    images, classes, inference partitions, feature rows and quarantined files.
     """
     images, classes, partitions = listing_counts(spark, files, root, split)
     log.info("listed %d images in %d classes; inference over %d partitions", images, classes, partitions)
@@ -93,6 +94,18 @@ def extract_features(
     quarantine_path = sinks.write_parquet(
         done.filter(F.col("reason").isNotNull()).select("path", "label", "reason"), f"{out_dir}/quarantine"
     )
+    written = done.agg(
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("feature_rows"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
+    )
+    report = written.select(
+        F.lit(images).cast("bigint").alias("images"),
+        F.lit(classes).cast("bigint").alias("classes"),
+        F.lit(partitions).cast("int").alias("partitions"),
+        "feature_rows",
+        "quarantined",
+    )
+    sinks.write_parquet(report, f"{out_dir}/report")
     return ExtractionRun(features_path, quarantine_path, images, classes, partitions)
 
 

@@ -201,6 +201,8 @@ def test_whole_flow_outputs_agree(spark, store):
     assert abs(summary.variance_pct - round(100 * vals[:50].sum() / vals.sum(), 2)) < 0.05
     quarantined = spark.read.parquet(summary.features_path.rsplit("/", 1)[0] + "/quarantine").count()
     assert quarantined == 2
+    report = spark.read.parquet(summary.features_path.rsplit("/", 1)[0] + "/report").first()
+    assert (report.images, report.classes, report.feature_rows, report.quarantined) == (len(pixels) + 2, 5, len(pixels), 2)
 
 
 def test_partition_profile_covers_every_listed_image(spark, store):
