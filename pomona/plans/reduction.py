@@ -287,3 +287,28 @@ def approx_feature_quantiles(
         F.col("dim").cast("int").alias("dim"),
         *[F.col("q").getItem(i).cast("float").alias(n) for i, n in enumerate(names)],
     )
+
+
+def principal_cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosines of the principal angles between the column spans of two orthonormal bases."""
+    return np.clip(np.linalg.svd(a.T @ b, compute_uv=False), 0.0, 1.0)
+
+
+def subspace_stability(spark: SparkSession, tables_dir: str, k: int = N_COMPONENTS) -> DataFrame:
+    """Split-half check of the principal axes.
+
+    The valid vectors are split in two by a hash of the path; scaler and axes
+    are fitted on each half, and the cosines of the principal angles between
+    the two k-dimensional subspaces are reported in decreasing order (1 means
+    a direction both halves share), with each axis's own alignment
+    ``|a_c . b_c|``.
+    """
+    valid = valid_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    half = F.pmod(F.xxhash64("path"), F.lit(2))
+    fits = [fit_reduction(valid.filter(half == h), k) for h in (0, 1)]
+    a, b = fits[0].loadings, fits[1].loadings
+    cosines = principal_cosines(a, b)
+    aligned = np.abs((a * b).sum(axis=0))
+    valid.unpersist()
+    rows = [(c, float(cosines[c]), float(aligned[c])) for c in range(k)]
+    return spark.createDataFrame(rows, "component int, cosine double, axis_alignment double")

@@ -144,3 +144,33 @@ def test_nearest_and_suspects(spark, expected):
                 want[paths[i]] = (lab, v)
     got_s = {r.path: (r.neighbour_label, r.votes) for r in nb.suspect_labels(spark, folder).collect()}
     assert got_s == want
+
+
+def test_subspace_stability_against_numpy(spark):
+    from pomona.plans.reduction import principal_cosines, subspace_stability
+
+    folder = data_dir("sf0.01")
+    got = {r.component: r for r in subspace_stability(spark, folder, k=10).collect()}
+    rows = spark.read.parquet(f"{folder}/image_features.parquet")
+    from pomona.sources.features import latest_valid_features
+    from pyspark.sql import functions as F
+
+    halves = []
+    for h in (0, 1):
+        part = latest_valid_features(rows).filter(F.pmod(F.xxhash64("path"), F.lit(2)) == h).collect()
+        x = np.array([r.features for r in part], dtype=np.float64)
+        fit = _fit([r.path for r in part], [r.label for r in part], x)
+        vecs = np.linalg.eigh(np.cov(fit["z"], rowvar=False))[1][:, ::-1][:, :10]
+        halves.append(vecs)
+    want = principal_cosines(*halves)
+    assert np.allclose([got[c].cosine for c in range(10)], want, atol=1e-6)
+    assert all(0 <= got[c].axis_alignment <= 1 + 1e-9 for c in range(10))
+
+
+def test_principal_cosines_of_known_subspaces():
+    from pomona.plans.reduction import principal_cosines
+
+    e = np.eye(4)
+    assert np.allclose(principal_cosines(e[:, :2], e[:, [1, 0]]), [1, 1])
+    tilted = np.stack([e[:, 0], (e[:, 1] + e[:, 2]) / np.sqrt(2)], axis=1)
+    assert np.allclose(principal_cosines(e[:, :2], tilted), [1, 1 / np.sqrt(2)])
