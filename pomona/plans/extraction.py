@@ -195,10 +195,10 @@ def reduce_image_features(spark: SparkSession, tables_dir: str, k: int = N_COMPO
     return spark.read.parquet(run.reduced_path)
 
 
-def export_csv(spark: SparkSession, reduced_path: str, csv_path: str, k: int) -> str:
-    """Widen the stored reduced table and write it as one CSV with a header."""
+def export_csv(spark: SparkSession, reduced_path: str, csv_path: str, k: int, parts: int = 1) -> str:
+    """Widen the stored reduced table and write it as CSV with a header (one part by default)."""
     wide = sinks.wide_components(spark.read.parquet(reduced_path), k)
-    return sinks.write_single_csv(wide, csv_path)
+    return sinks.write_single_csv(wide, csv_path, parts)
 
 
 def export_components_csv(spark: SparkSession, tables_dir: str, k: int = N_COMPONENTS) -> DataFrame:

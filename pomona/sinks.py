@@ -47,13 +47,16 @@ def csv_schema(k: int, keys: tuple[str, ...] = ()) -> str:
     return ", ".join(cols)
 
 
-def write_single_csv(wide: DataFrame, path: str) -> str:
-    """Replace ``path`` with a folder holding one CSV part with a header line.
+def write_single_csv(wide: DataFrame, path: str, parts: int = 1) -> str:
+    """Replace ``path`` with a folder of CSV parts, each with a header line.
 
-    Only the already-computed rows are merged into one task (``coalesce(1)``
-    after the input was materialised), so no upstream work runs single-threaded.
+    With the default single part, only the already-computed rows are merged
+    into one writer task (``coalesce(1)`` over a materialised input), so no
+    upstream work runs single-threaded. Very large exports should pass
+    ``parts`` > 1: rows are then spread over that many writer tasks.
     """
-    wide.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    out = wide.coalesce(1) if parts <= 1 else wide.repartition(parts)
+    out.write.mode("overwrite").option("header", "true").csv(path)
     return path
 
 

@@ -83,3 +83,12 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark):
     got = {r.path: r.v for r in table.read().collect()}
     assert len(got) == 201 and got["p007"] == 1000 and got["new"] == 5
     assert table.merge(batch, keep_max, batch_id=0) is False
+
+
+def test_csv_in_several_parts(spark):
+    out = tempfile.mkdtemp(prefix="pomona-csv-parts-")
+    wide = sinks.wide_components(_frame(spark), 3)
+    sinks.write_single_csv(wide, f"{out}/csv", parts=3)
+    parts = [p for p in glob.glob(f"{out}/csv/part-*.csv") if open(p).read().strip()]
+    assert len(parts) == 3
+    assert sinks.read_csv_export(spark, f"{out}/csv", 3).count() == 10
