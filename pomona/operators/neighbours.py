@@ -143,6 +143,7 @@ def build_cells(
     members = (
         assigned.join(F.broadcast(parts), "cluster")
         .withColumn("cell_id", F.col("cluster") * F.lit(1 << 20) + split)
+        .repartition("cell_id")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     stats = (
@@ -160,6 +161,8 @@ def build_cells(
     )
     cand.unpersist()
     handle.unpersist()
+    # Members stay hash-partitioned by cell id, so every search round joins
+    # probes to them without shuffling the candidates again.
     return CellIndex(
         members=members.select("cell_id", "cid", "cvec"),
         cell_ids=np.array([r.cell_id for r in stats], dtype=np.int64),
