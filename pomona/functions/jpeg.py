@@ -1,11 +1,12 @@
-"""Baseline JPEG decoding with NumPy, used inside Arrow-batched tasks.
-
-Covers sequential Huffman-coded JPEG (SOF0/SOF1, 8-bit samples) with one or
-three components, any sampling factors, restart intervals and interleaved or
-per-component scans. Chroma planes subsampled by two are upsampled with the
-triangle filter common JPEG libraries apply by default; colours follow the
-JFIF YCbCr to RGB transform. When Pillow is installed on the workers it is
-used instead, which also covers progressive files.
+"""JPEG decoding with NumPy, used inside Arrow-batched tasks.
+
+Covers Huffman-coded JPEG, sequential and progressive (SOF0/SOF1/SOF2,
+8-bit samples: spectral selection, successive approximation, end-of-band
+runs), with one or three components, any sampling factors, restart
+intervals and interleaved or per-component scans. Chroma planes subsampled
+by two are upsampled with the triangle filter common JPEG libraries apply by
+default; colours follow the JFIF YCbCr to RGB transform. When Pillow is
+installed on the workers it is used instead.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ ZIGZAG = np.array(
     ]
 )
 
-# Start-of-frame markers of the sequential Huffman process (baseline and extended).
-SEQUENTIAL_FRAMES = (0xC0, 0xC1)
-# Other start-of-frame markers: progressive, lossless, arithmetic-coded.
-OTHER_FRAMES = (0xC2, 0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD, 0xCE, 0xCF)
+# Start-of-frame markers of the Huffman processes decoded here: baseline, extended, progressive.
+HUFFMAN_FRAMES = (0xC0, 0xC1, 0xC2)
+# Other start-of-frame markers: lossless and arithmetic-coded processes.
+OTHER_FRAMES = (0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD, 0xCE, 0xCF)
 
 
 def _dct_basis() -> np.ndarray:
@@ -125,75 +126,149 @@ def _scan_end(data: bytes, pos: int) -> int:
         return i
 
 
-def _decode_scan(scan_bytes, comps, frame, scan_comps, dc, ac, restart):
+def _scan_units(comps, frame, scan_comps):
+    """Blocks of a scan in coding order, grouped by minimum coded unit."""
     hmax = max(c["h"] for c in comps.values())
     vmax = max(c["v"] for c in comps.values())
     width, height = frame
-    segments = _unstuff(scan_bytes)
     if len(scan_comps) == 1:
         comp = comps[scan_comps[0][0]]
         bw = math.ceil(math.ceil(width * comp["h"] / hmax) / 8)
         bh = math.ceil(math.ceil(height * comp["v"] / vmax) / 8)
-        units = [[(scan_comps[0], r, c)] for r in range(bh) for c in range(bw)]
-    else:
-        mx = math.ceil(width / (8 * hmax))
-        my = math.ceil(height / (8 * vmax))
-        units = []
-        for r in range(my):
-            for c in range(mx):
-                blocks = []
-                for sc in scan_comps:
-                    comp = comps[sc[0]]
-                    for v in range(comp["v"]):
-                        for h in range(comp["h"]):
-                            blocks.append((sc, r * comp["v"] + v, c * comp["h"] + h))
-                units.append(blocks)
+        return [[(scan_comps[0], r, c)] for r in range(bh) for c in range(bw)]
+    mx = math.ceil(width / (8 * hmax))
+    my = math.ceil(height / (8 * vmax))
+    units = []
+    for r in range(my):
+        for c in range(mx):
+            blocks = []
+            for sc in scan_comps:
+                comp = comps[sc[0]]
+                for v in range(comp["v"]):
+                    for h in range(comp["h"]):
+                        blocks.append((sc, r * comp["v"] + v, c * comp["h"] + h))
+            units.append(blocks)
+    return units
+
+
+class _Reader:
+    """Bit reader over one restart segment, with the decoding state of a scan."""
+
+    def __init__(self, segment: bytes):
+        self.w = _windows(segment)
+        self.limit = len(self.w)
+        self.pos = 0
+        self.eobrun = 0
+
+    def symbol(self, table: _Huffman) -> int:
+        if self.pos >= self.limit:
+            raise DecodeError("truncated")
+        v = self.w[self.pos]
+        self.pos += table.length[v]
+        return table.symbol[v]
+
+    def bits(self, n: int) -> int:
+        if n == 0:
+            return 0
+        if self.pos >= self.limit:
+            raise DecodeError("truncated")
+        v = self.w[self.pos] >> (16 - n)
+        self.pos += n
+        return v
+
+
+def _dc_first(rd, block, dct, pred, cid, al):
+    t = rd.symbol(dct)
+    diff = _extend(rd.bits(t), t) if t else 0
+    pred[cid] += diff
+    block[0] = pred[cid] << al
+
+
+def _ac_first(rd, block, act, ss, se, al):
+    if rd.eobrun > 0:
+        rd.eobrun -= 1
+        return
+    k = ss
+    while k <= se:
+        rs = rd.symbol(act)
+        run, size = rs >> 4, rs & 15
+        if size == 0:
+            if run < 15:
+                rd.eobrun = (1 << run) - 1 + rd.bits(run)
+                return
+            k += 16
+            continue
+        k += run
+        if k > 63:
+            raise DecodeError("bad coefficient run")
+        block[k] = _extend(rd.bits(size), size) << al
+        k += 1
+
+
+def _refine(block, k, p1, m1):
+    if block[k] & p1 == 0:
+        block[k] += p1 if block[k] >= 0 else m1
+
+
+def _ac_refine(rd, block, act, ss, se, al):
+    p1, m1 = 1 << al, -1 << al
+    k = ss
+    if rd.eobrun <= 0:
+        while k <= se:
+            rs = rd.symbol(act)
+            run, size = rs >> 4, rs & 15
+            value = 0
+            if size:
+                value = p1 if rd.bits(1) else m1
+            elif run != 15:
+                rd.eobrun = (1 << run) + rd.bits(run)
+                break
+            while k <= se:
+                if block[k] != 0:
+                    if rd.bits(1):
+                        _refine(block, k, p1, m1)
+                else:
+                    run -= 1
+                    if run < 0:
+                        break
+                k += 1
+            if value and k <= se:
+                block[k] = value
+            k += 1
+    if rd.eobrun > 0:
+        while k <= se:
+            if block[k] != 0 and rd.bits(1):
+                _refine(block, k, p1, m1)
+            k += 1
+        rd.eobrun -= 1
+
+
+def _decode_scan(scan_bytes, comps, frame, scan_comps, dc, ac, restart, spectral=(0, 63, 0, 0)):
+    ss, se, ah, al = spectral
+    units = _scan_units(comps, frame, scan_comps)
+    segments = _unstuff(scan_bytes)
     per_segment = restart if restart else len(units)
-    seg_index = 0
-    for start in range(0, len(units), per_segment):
+    baseline = ss == 0 and se == 63 and ah == 0 and al == 0
+    for seg_index, start in enumerate(range(0, len(units), per_segment)):
         if seg_index >= len(segments):
             raise DecodeError("truncated")
-        w = _windows(segments[seg_index])
-        limit = len(w)
-        seg_index += 1
-        pos = 0
+        rd = _Reader(segments[seg_index])
         pred = {sc[0]: 0 for sc in scan_comps}
         for unit in units[start : start + per_segment]:
             for (cid, td, ta), r, c in unit:
-                comp = comps[cid]
-                dct, act = dc[td], ac[ta]
-                if pos >= limit:
-                    raise DecodeError("truncated")
-                v = w[pos]
-                pos += dct.length[v]
-                t = dct.symbol[v]
-                diff = 0
-                if t:
-                    diff = _extend(w[pos] >> (16 - t), t)
-                    pos += t
-                pred[cid] += diff
-                block = [0] * 64
-                block[0] = pred[cid]
-                k = 1
-                while k < 64:
-                    if pos >= limit:
-                        raise DecodeError("truncated")
-                    v = w[pos]
-                    pos += act.length[v]
-                    rs = act.symbol[v]
-                    run, size = rs >> 4, rs & 15
-                    if size == 0:
-                        if run == 15:
-                            k += 16
-                            continue
-                        break
-                    k += run
-                    if k > 63:
-                        raise DecodeError("bad coefficient run")
-                    block[k] = _extend(w[pos] >> (16 - size), size)
-                    pos += size
-                    k += 1
-                comp["coef"].setdefault((r, c), block)
+                block = comps[cid]["coef"].setdefault((r, c), [0] * 64)
+                if baseline:
+                    _dc_first(rd, block, dc[td], pred, cid, 0)
+                    _ac_first(rd, block, ac[ta], 1, 63, 0)
+                elif ss == 0:
+                    if ah == 0:
+                        _dc_first(rd, block, dc[td], pred, cid, al)
+                    elif rd.bits(1):
+                        block[0] |= 1 << al
+                elif ah == 0:
+                    _ac_first(rd, block, ac[ta], ss, se, al)
+                else:
+                    _ac_refine(rd, block, ac[ta], ss, se, al)
 
 
 def _upsample2(plane: np.ndarray, axis: int) -> np.ndarray:
@@ -262,7 +337,7 @@ def _to_rgb(y: np.ndarray, cb: np.ndarray, cr: np.ndarray) -> np.ndarray:
 
 
 def decode_baseline(data: bytes) -> tuple[int, np.ndarray]:
-    """Decode a sequential Huffman JPEG to (stored_channels, rgb)."""
+    """Decode a Huffman-coded JPEG (sequential or progressive) to (stored_channels, rgb)."""
     if not data.startswith(b"\xff\xd8"):
         raise DecodeError("not_an_image")
     pos = 2
@@ -303,7 +378,7 @@ def decode_baseline(data: bytes) -> tuple[int, np.ndarray]:
                 table[ZIGZAG] = vals.astype(np.float64)
                 quant[tq] = table
                 i += 1 + size
-        elif marker in SEQUENTIAL_FRAMES:
+        elif marker in HUFFMAN_FRAMES:
             precision, height, width, ncomp = struct.unpack(">BHHB", seg[:6])
             if precision != 8 or ncomp not in (1, 3) or width == 0 or height == 0:
                 raise DecodeError("unsupported jpeg")
@@ -329,8 +404,9 @@ def decode_baseline(data: bytes) -> tuple[int, np.ndarray]:
                 raise DecodeError("scan before frame")
             ns = seg[0]
             scan_comps = [(seg[1 + 2 * k], seg[2 + 2 * k] >> 4, seg[2 + 2 * k] & 15) for k in range(ns)]
+            ss, se, approx = seg[1 + 2 * ns], seg[2 + 2 * ns], seg[3 + 2 * ns]
             end = _scan_end(data, pos)
-            _decode_scan(data[pos:end], comps, frame, scan_comps, dc, ac, restart)
+            _decode_scan(data[pos:end], comps, frame, scan_comps, dc, ac, restart, (ss, se, approx >> 4, approx & 15))
             scanned = True
             pos = end
     if not scanned or frame is None:

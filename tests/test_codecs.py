@@ -79,7 +79,7 @@ def test_failures_have_reasons():
     assert sniff_format(b"GIF89a....") == "gif"
 
 
-def _jvm_jpeg(spark, rgb: np.ndarray) -> tuple[bytes, np.ndarray]:
+def _jvm_jpeg(spark, rgb: np.ndarray, progressive: bool = False) -> tuple[bytes, np.ndarray]:
     """Encode with the JVM's JPEG writer and decode with its reader, for expected pixels."""
     jvm = spark._jvm
     kind = jvm.java.awt.image.BufferedImage
@@ -90,7 +90,14 @@ def _jvm_jpeg(spark, rgb: np.ndarray) -> tuple[bytes, np.ndarray]:
             r, g, b = (int(v) for v in rgb[y, x])
             img.setRGB(x, y, (r << 16) | (g << 8) | b)
     out = jvm.java.io.ByteArrayOutputStream()
-    jvm.javax.imageio.ImageIO.write(img, "jpg", out)
+    writer = jvm.javax.imageio.ImageIO.getImageWritersByFormatName("jpeg").next()
+    param = writer.getDefaultWriteParam()
+    if progressive:
+        param.setProgressiveMode(param.MODE_DEFAULT)
+    stream = jvm.javax.imageio.ImageIO.createImageOutputStream(out)
+    writer.setOutput(stream)
+    writer.write(None, jvm.javax.imageio.IIOImage(img, None, None), param)
+    stream.close()
     data = bytes(out.toByteArray())
     back = jvm.javax.imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(data))
     ref = np.zeros((h, w, 3), dtype=np.int32)
@@ -101,15 +108,17 @@ def _jvm_jpeg(spark, rgb: np.ndarray) -> tuple[bytes, np.ndarray]:
     return data, ref
 
 
-def test_jpeg_matches_the_jvm_decoder(spark):
+@pytest.mark.parametrize("progressive", [False, True])
+def test_jpeg_matches_the_jvm_decoder(spark, progressive):
     from pomona.functions.jpeg import decode_baseline
 
     rng = np.random.default_rng(9)
     for h, w in [(16, 16), (23, 37), (40, 9)]:
         yy, xx = np.mgrid[0:h, 0:w]
         smooth = np.stack([128 + 100 * np.sin(xx / 5), 128 + 100 * np.cos(yy / 7), (xx * 7 + yy * 3) % 256], 2)
-        rgb = np.clip(smooth + rng.normal(0, 10, (h, w, 3)), 0, 255).astype(np.uint8)
-        data, ref = _jvm_jpeg(spark, rgb)
+        rgb = np.clip(smooth + rng.normal(0, 20, (h, w, 3)), 0, 255).astype(np.uint8)
+        data, ref = _jvm_jpeg(spark, rgb, progressive)
+        assert (b"\xff\xc2" in data) == progressive
         channels, out = decode_baseline(data)
         assert channels == 3 and out.shape == (h, w, 3)
         assert np.abs(out.astype(int) - ref).max() <= 2
