@@ -93,7 +93,7 @@ def _jvm_jpeg(spark, rgb: np.ndarray, progressive: bool = False) -> tuple[bytes,
     writer = jvm.javax.imageio.ImageIO.getImageWritersByFormatName("jpeg").next()
     param = writer.getDefaultWriteParam()
     if progressive:
-        param.setProgressiveMode(param.MODE_DEFAULT)
+        param.setProgressiveMode(jvm.javax.imageio.ImageWriteParam.MODE_DEFAULT)
     stream = jvm.javax.imageio.ImageIO.createImageOutputStream(out)
     writer.setOutput(stream)
     writer.write(None, jvm.javax.imageio.IIOImage(img, None, None), param)
