@@ -174,3 +174,70 @@ def test_principal_cosines_of_known_subspaces():
     assert np.allclose(principal_cosines(e[:, :2], e[:, [1, 0]]), [1, 1])
     tilted = np.stack([e[:, 0], (e[:, 1] + e[:, 2]) / np.sqrt(2)], axis=1)
     assert np.allclose(principal_cosines(e[:, :2], tilted), [1, 1 / np.sqrt(2)])
+
+
+def test_kmeans_law_on_scores(spark, expected):
+    folder = data_dir("sf0.01")
+    got = {r.path: r.cluster for r in nb.kmeans_image_clusters(spark, folder).collect()}
+    index = {p: i for i, p in enumerate(expected["paths"])}
+    assert set(got) == set(index)
+    labels = np.array([got[p] for p in expected["paths"]])
+    assert sorted(set(labels)) == list(range(20))
+    s = expected["scores"]
+    centres = np.array([s[labels == c].mean(axis=0) for c in range(20)])
+    d = np.sqrt(((s[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))
+    own = d[np.arange(len(s)), labels]
+    assert np.all(own <= d.min(axis=1) * (1 + 1e-6) + 1e-9)
+
+
+def test_approximate_neighbours_recall(spark, expected):
+    folder = data_dir("sf0.01")
+    s, paths = expected["scores"], expected["paths"]
+    train = [i for i, p in enumerate(paths) if p.startswith(f"{ROOT}/Training/")]
+    tests = [i for i, p in enumerate(paths) if p.startswith(f"{ROOT}/Test/")]
+    got = {}
+    for r in nb.approx_nearest_training_images(spark, folder).collect():
+        got.setdefault(r.test_path, []).append(r)
+    hits = 0
+    for i in tests:
+        d = np.sqrt(((s[train] - s[i]) ** 2).sum(axis=1))
+        truth = {paths[train[j]] for j in np.argsort(d, kind="stable")[:5]}
+        rows = sorted(got[paths[i]], key=lambda r: r.rank)
+        assert len({r.train_path for r in rows}) == len(rows) <= 5
+        assert [r.distance for r in rows] == sorted(r.distance for r in rows)
+        for r in rows:
+            j = train[[paths[t] for t in train].index(r.train_path)]
+            assert abs(r.distance - np.sqrt(((s[j] - s[i]) ** 2).sum())) < 1e-6
+        hits += len(truth & {r.train_path for r in rows})
+    assert hits / (5 * len(tests)) >= 0.9
+
+
+def test_standardised_rows_and_rankings(spark, expected):
+    folder = data_dir("sf0.01")
+    scaled = np.array([r.scaled for r in red.standardize_features(spark, folder).orderBy("path").collect()])
+    assert np.allclose(scaled.mean(axis=0), 0, atol=1e-9)
+    sd = scaled.std(axis=0, ddof=1)
+    assert np.all((np.abs(sd - 1) < 1e-9) | (np.abs(sd) < 1e-12))
+    errors = sorted(((-r.error, r.path) for r in red.reconstruction_error(spark, folder).collect()))
+    outliers = red.reconstruction_outliers(spark, folder).orderBy("rank").collect()
+    assert [r.path for r in outliers] == [p for _, p in errors[:100]]
+    assert [r.rank for r in outliers] == list(range(1, len(outliers) + 1))
+    sample = red.sample_reduced_rows(spark, folder).collect()
+    assert [r.path for r in sample] == sorted(expected["paths"], key=lambda p: p.encode())[:5]
+
+
+def test_train_only_projection(spark):
+    folder = data_dir("sf0.01")
+    rows = duckdb_rows("sf0.01", f"WITH {VALID_LATEST} SELECT path, label, features FROM valid_latest ORDER BY path")
+    train = [r for r in rows if r[0].startswith(f"{ROOT}/Training/")]
+    test = [r for r in rows if r[0].startswith(f"{ROOT}/Test/")]
+    fit = _fit([r[0] for r in train], [r[1] for r in train], np.array([r[2] for r in train], dtype=np.float64))
+    xt = np.array([r[2] for r in test], dtype=np.float64)
+    zt = np.where(fit["std"] > 0, (xt - fit["mean"]) / np.where(fit["std"] > 0, fit["std"], 1), 0.0)
+    want = zt @ fit["axes"]
+    gaps = np.abs(np.diff(fit["vals"][: K + 1]))
+    clear = [c for c in range(K) if gaps[c] > 1e-6 * fit["vals"][0] and (c == 0 or gaps[c - 1] > 1e-6 * fit["vals"][0])]
+    got = {r.path: np.array(r.pca_features) for r in red.project_test_split(spark, folder).collect()}
+    assert set(got) == {r[0] for r in test}
+    for i, r in enumerate(test):
+        assert np.allclose(got[r[0]][clear], want[i][clear], atol=1e-3)

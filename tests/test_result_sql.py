@@ -61,3 +61,16 @@ def test_matches_result_sql(spark, name, scale):
         expected = [tuple(r)[:n] for r in expected]
     tol = 1e-5 if name in {"fit_feature_scaler", "stream_scaler_statistics", "feature_drift_by_week"} else 1e-6
     assert_same_rows(actual, expected, rel=tol, abs_tol=1e-7)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_images_within_five_percent(spark, scale):
+    got = {r.label: r.distinct_images for r in inv.approx_distinct_images(spark, data_dir(scale)).collect()}
+    sql = (
+        f"WITH {inv.LISTED_FILES} SELECT label, count(DISTINCT md5(content)) FROM listed_files "
+        "WHERE split = 'Training' GROUP BY label"
+    )
+    exact = dict(duckdb_rows(scale, sql))
+    assert set(got) == set(exact)
+    for label, n in exact.items():
+        assert abs(got[label] - n) <= 0.05 * n
