@@ -47,7 +47,7 @@ def valid_features(spark: SparkSession, tables_dir: str, dim: int = FEATURE_DIM)
     return latest_valid_features(read_table(spark, tables_dir, "image_features"), dim)
 
 
-def _fit(spark: SparkSession, tables_dir: str, k: int = N_COMPONENTS, rows: DataFrame | None = None):
+def fit_on_valid(spark: SparkSession, tables_dir: str, k: int = N_COMPONENTS, rows: DataFrame | None = None):
     """Valid rows (persisted, so the fit and the scoring share one aggregation) and the fit."""
     valid = rows if rows is not None else valid_features(spark, tables_dir)
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
@@ -133,19 +133,22 @@ def feature_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFram
 
 def fit_principal_axes(spark: SparkSession, tables_dir: str, k: int = N_COMPONENTS) -> DataFrame:
     """Loadings of the ``k`` signed principal axes: ``component, dim, loading``."""
-    _, red = _fit(spark, tables_dir, k)
+    valid, red = fit_on_valid(spark, tables_dir, k)
+    valid.unpersist()
     return red.loadings_table(spark)
 
 
 def explained_variance(spark: SparkSession, tables_dir: str, k: int = N_COMPONENTS) -> DataFrame:
     """Each component's share of the total variance: ``component, ratio``."""
-    _, red = _fit(spark, tables_dir, k)
+    valid, red = fit_on_valid(spark, tables_dir, k)
+    valid.unpersist()
     return red.variance_table(spark)
 
 
 def cumulative_variance(spark: SparkSession, tables_dir: str, k: int = N_COMPONENTS) -> DataFrame:
     """Ratios with their running total and the kept percentage to two decimals."""
-    _, red = _fit(spark, tables_dir, k)
+    valid, red = fit_on_valid(spark, tables_dir, k)
+    valid.unpersist()
     ratios = red.variance_table(spark)
     running = Window.orderBy("component").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ratios.withColumn("cumulative", F.sum("ratio").over(running)).withColumn(
@@ -170,7 +173,7 @@ def components_for_variance(
 
 def run_summary(spark: SparkSession, tables_dir: str, k: int = N_COMPONENTS) -> DataFrame:
     """One row: valid images, classes (null counts), widths and variance kept (percent)."""
-    valid, red = _fit(spark, tables_dir, k)
+    valid, red = fit_on_valid(spark, tables_dir, k)
     classes = valid.select("label").distinct().agg(F.count("*").alias("classes"))
     pct = round(float(np.sum(red.ratios)) * 100.0, 2)
     return classes.select(
@@ -184,7 +187,7 @@ def run_summary(spark: SparkSession, tables_dir: str, k: int = N_COMPONENTS) ->
 
 def component_scores(spark: SparkSession, tables_dir: str, k: int = N_COMPONENTS, keep_scaled: bool = False) -> DataFrame:
     """Valid rows with their ``k`` component scores: ``path, label, scores`` (array<double>)."""
-    valid, red = _fit(spark, tables_dir, k)
+    valid, red = fit_on_valid(spark, tables_dir, k)
     cols = ["path", "label", "scores"] + (["scaled"] if keep_scaled else [])
     return red.scores(valid, keep_scaled=keep_scaled).select(*cols)
 
