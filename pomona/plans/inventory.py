@@ -237,6 +237,21 @@ def exact_duplicate_images(spark: SparkSession, tables_dir: str, root: str = DEF
     return grouped.filter(F.col("n_paths") >= 2)
 
 
+def duplicate_image_members(spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
+    """Long form of the copy groups: one row per scanned file whose bytes another path shares.
+
+    ``content_md5, group_size, path, label``. Every row stays small however
+    large a group of copies grows; group sizes come from a keyed count joined
+    back on the content hash (a skewed hash is split by adaptive execution).
+    """
+    files = with_content_md5(_files(spark, tables_dir))
+    scanned = scanned_files(files, root, payload=("length", "content_md5")).select("path", "content_md5")
+    sizes = scanned.groupBy("content_md5").agg(F.count("*").alias("group_size")).filter(F.col("group_size") >= 2)
+    return scanned.join(sizes, "content_md5").select(
+        "content_md5", "group_size", "path", parent_segment(F.col("path")).alias("label")
+    )
+
+
 def train_test_leakage(spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
     """Pairs of a listed Test file and a listed Training file with identical bytes.
 
@@ -392,6 +407,12 @@ SELECT md5(content) AS content_md5, count(*) AS n_paths,
   list_sort(list(path)) AS paths, list_sort(list(DISTINCT string_split(path, '/')[-2])) AS labels
 FROM scanned_files GROUP BY 1 HAVING count(*) >= 2"""
 
+DUPLICATE_IMAGE_MEMBERS_SQL = f"""WITH {SCANNED_FILES},
+hashed AS (SELECT path, md5(content) AS content_md5 FROM scanned_files),
+sizes AS (SELECT content_md5, count(*) AS group_size FROM hashed GROUP BY 1 HAVING count(*) >= 2)
+SELECT h.content_md5, s.group_size, h.path, string_split(h.path, '/')[-2] AS label
+FROM hashed h JOIN sizes s ON h.content_md5 = s.content_md5"""
+
 TRAIN_TEST_LEAKAGE_SQL = f"""WITH {LISTED_FILES}
 SELECT t.path AS test_path, r.path AS training_path, t.label = r.label AS same_label
 FROM listed_files t JOIN listed_files r ON t.content = r.content

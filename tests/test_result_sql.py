@@ -24,6 +24,7 @@ CASES = {
     "label_distribution": (inv.label_distribution, inv.LABEL_DISTRIBUTION_SQL),
     "exact_duplicate_images": (inv.exact_duplicate_images, inv.EXACT_DUPLICATE_IMAGES_SQL),
     "train_test_leakage": (inv.train_test_leakage, inv.TRAIN_TEST_LEAKAGE_SQL),
+    "duplicate_image_members": (inv.duplicate_image_members, inv.DUPLICATE_IMAGE_MEMBERS_SQL),
     "skipped_files_report": (inv.skipped_files_report, inv.SKIPPED_FILES_REPORT_SQL),
     "count_distinct_labels": (inv.count_distinct_labels, inv.COUNT_DISTINCT_LABELS_SQL),
     "preview_labelled_paths": (inv.preview_labelled_paths, inv.PREVIEW_LABELLED_PATHS_SQL),
