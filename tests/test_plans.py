@@ -53,3 +53,15 @@ def test_one_inference_pass(spark):
     staged.write.parquet(f"{out}/staged")
     back = spark.read.parquet(f"{out}/staged")
     assert "MapInArrow" not in _plan(back.filter(F.col("reason").isNull()))
+
+
+def test_leakage_scans_each_split_by_prefix(spark):
+    plan = _plan(inventory.train_test_leakage(spark, data_dir("sf0.01")))
+    assert "StringStartsWith(path,s3a://img-lake-q7/fruit-dataset/fruit-images/Test/)" in plan
+    assert "StringStartsWith(path,s3a://img-lake-q7/fruit-dataset/fruit-images/Training/)" in plan
+
+
+def test_reconciliation_joins_on_the_aggregation_partitioning(spark):
+    df = inventory.listing_reconciliation(spark, data_dir("sf0.01"))
+    executed = _plan(df)
+    assert executed.count("Exchange hashpartitioning") <= 2
