@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.llm import exact, language, mixing, packing, quality, simhash, token_shards, warc
+from pomona.llm import exact, language, maxent, mixing, packing, quality, simhash, token_shards, warc, wrappers
 from pomona.session import work_dir
 from pomona.sources.tables import read_table
 
@@ -64,3 +64,16 @@ def tokenised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document and whether it and its host pass the rules."""
     return quality.quality_report(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, read with the wrapper of its host."""
+    return wrappers.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from all documents outside the held-out fold."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", _held_out(7))
+    model, counts = maxent.train(docs.where("not held_out"))
+    scored = maxent.score(docs.select("doc_id", "held_out", "text"), model, counts)
+    return scored.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
