@@ -147,14 +147,15 @@ def _trained_round(texts: DataFrame, model: MaxEnt) -> np.ndarray:
     return weights
 
 
-def _counted(codes: DataFrame) -> DataFrame:
-    return stored(codes.select(F.explode("codes").alias("code")).groupBy("code").count(), "word-counts")
+def encoded(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents with ``codes``, their whole texts as word codes, in place of the text; stored for all later passes."""
+    return stored(docs.withColumn("codes", word_codes(F.col(f"`{text_col}`"))).drop(text_col), "word-codes")
 
 
-def train(texts: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> tuple[MaxEnt, DataFrame]:
-    """The model and the table of all word counts (``code``, ``count``) from whole training texts."""
-    codes = texts.select(word_codes(F.col(f"`{text_col}`")).alias("codes"), F.pmod(F.xxhash64(f"`{id_col}`"), F.lit(ROUNDS)).alias("round"))
-    counts = _counted(codes)
+def train(texts: DataFrame, id_col: str = "doc_id") -> tuple[MaxEnt, DataFrame]:
+    """The model and the table of all word counts (``code``, ``count``) from ``encoded`` training texts."""
+    codes = texts.select("codes", F.pmod(F.xxhash64(f"`{id_col}`"), F.lit(ROUNDS)).alias("round"))
+    counts = stored(codes.select(F.explode("codes").alias("code")).groupBy("code").count(), "word-counts")
     # The least count that leaves at most FREQUENT_WORDS words, from the number of words by count.
     steps = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(FREQUENT_WORDS).toPandas()
     enough = steps[steps["words"].cumsum() <= FREQUENT_WORDS]
@@ -169,14 +170,14 @@ def train(texts: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> t
     return model, counts
 
 
-def score(docs: DataFrame, model: MaxEnt, counts: DataFrame, text_col: str = "text") -> DataFrame:
-    """Log10 probabilities of every whole text and its end token, beside the other columns; the text is dropped.
+def score(texts: DataFrame, model: MaxEnt, counts: DataFrame) -> DataFrame:
+    """Log10 probabilities of ``encoded`` whole texts, end token included, beside their other columns.
 
     Adds ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score``
     (unigrams with one added to each count) and ``score`` (the model). Frequent
     words are looked up in the tasks; the counts of all others are joined.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("n_known long, logs double, classes double, rare array<bigint>")
     def look_up(texts: pa.Array) -> pa.Array:
@@ -200,7 +201,7 @@ def score(docs: DataFrame, model: MaxEnt, counts: DataFrame, text_col: str = "te
         lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
         return pa.StructArray.from_arrays([pa.array(known.astype(np.int64)), pa.array(logs), pa.array(classed), lists], names=["n_known", "logs", "classes", "rare"])
 
-    rows = docs.withColumn("codes", word_codes(F.col(f"`{text_col}`"))).drop(text_col).withColumn("n_tokens", F.size("codes").cast("long"))
+    rows = texts.withColumn("n_tokens", F.size("codes").cast("long"))
     rows = rows.withColumn("found", look_up("codes")).withColumn("row", F.monotonically_increasing_id())
     rows = stored(rows.drop("codes"), "scored-texts")
     rare = rows.select("row", F.explode("found.rare").alias("code")).join(counts, "code")

@@ -73,7 +73,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document, learned from all documents outside the held-out fold."""
-    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", _held_out(7))
-    model, counts = maxent.train(docs.where("not held_out"))
-    scored = maxent.score(docs.select("doc_id", "held_out", "text"), model, counts)
-    return scored.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", _held_out(7).alias("held_out"), "text")
+    texts = maxent.encoded(docs)
+    model, counts = maxent.train(texts.where("not held_out"))
+    return maxent.score(texts, model, counts).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
