@@ -20,6 +20,8 @@ CLOSED_BY = {
     "p": set("p div ul ol dl table h1 h2 h3 h4 h5 h6 section article aside nav header footer main form pre blockquote figure address hr".split()),
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"},
 }
+#: Elements nested more deeply count as part of their parent, as in browsers.
+DEEPEST = 200
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({'|'.join(SKIPPED)})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -98,8 +100,10 @@ def read_page(source: str) -> Element:
             while tag in CLOSED_BY.get(tags[-1], ()):
                 stack.pop()
                 tags.pop()
-            element = Element(_name(tag, match[4]))
-            stack[-1].children.append(element)
+            element = stack[-1]
+            if len(stack) < DEEPEST:
+                element = Element(_name(tag, match[4]))
+                stack[-1].children.append(element)
             stack.append(element)
             tags.append(tag)
     add(source[at:])

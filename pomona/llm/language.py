@@ -142,7 +142,8 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: Column) -> Data
     """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``, from the whole text alone.
 
     Null texts and texts without a letter are ``und`` with score 0, as is
-    every text if no language was learned.
+    every text if no language was learned. Columns that have the name of a
+    result are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -159,4 +160,6 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: Column) -> Data
             close[lettered] = ranked[:, 1] - ranked[:, 0] < AMBIGUITY if ranked.shape[1] > 1 else False
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores), pa.array(close)], names=["lang_pred", "score", "ambiguous"])
 
-    return docs.withColumn("predicted", predict(text)).select("*", "predicted.*").drop("predicted")
+    results = ("lang_pred", "score", "ambiguous")
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in results]
+    return docs.select(*others, predict(text).alias("a result")).select(*others, "`a result`.*")

@@ -148,13 +148,14 @@ def _trained_round(texts: DataFrame, model: MaxEnt) -> np.ndarray:
 
 
 def encoded(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents with ``codes``, their whole texts as word codes, in place of the text; stored for all later passes."""
-    return stored(docs.withColumn("codes", word_codes(F.col(f"`{text_col}`"))).drop(text_col), "word-codes")
+    """The documents as ``codes``, their whole texts as word codes, and ``doc``, all other columns; stored for all later passes."""
+    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != text_col))
+    return stored(docs.select(others.alias("doc"), word_codes(F.col(f"`{text_col}`")).alias("codes")), "word-codes")
 
 
 def train(texts: DataFrame, id_col: str = "doc_id") -> tuple[MaxEnt, DataFrame]:
     """The model and the table of all word counts (``code``, ``count``) from ``encoded`` training texts."""
-    codes = texts.select("codes", F.pmod(F.xxhash64(f"`{id_col}`"), F.lit(ROUNDS)).alias("round"))
+    codes = texts.select("codes", F.pmod(F.xxhash64(f"doc.`{id_col}`"), F.lit(ROUNDS)).alias("round"))
     counts = stored(codes.select(F.explode("codes").alias("code")).groupBy("code").count(), "word-counts")
     # The least count that leaves at most FREQUENT_WORDS words, from the number of words by count.
     steps = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(FREQUENT_WORDS).toPandas()
@@ -173,6 +174,8 @@ def train(texts: DataFrame, id_col: str = "doc_id") -> tuple[MaxEnt, DataFrame]:
 def score(texts: DataFrame, model: MaxEnt, counts: DataFrame) -> DataFrame:
     """Log10 probabilities of ``encoded`` whole texts, end token included, beside their other columns.
 
+    Null and empty texts are just the end token; if nothing was learned, every
+    token is unknown. Columns that have the name of a result are replaced.
     Adds ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score``
     (unigrams with one added to each count) and ``score`` (the model). Frequent
     words are looked up in the tasks; the counts of all others are joined.
@@ -208,10 +211,11 @@ def score(texts: DataFrame, model: MaxEnt, counts: DataFrame) -> DataFrame:
     rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
     logs = F.col("found.logs") + F.coalesce("more_logs", F.lit(0.0))
     space = float(np.log10(model.tokens + model.words + 1))
-    return rows.join(rare, "row", "left").withColumns(
-        {
-            "n_known": F.col("found.n_known") + F.coalesce("more", F.lit(0)),
-            "base_score": logs - F.col("n_tokens") * space,
-            "score": logs + F.col("found.classes"),
-        }
-    ).drop("row", "found", "more", "more_logs")
+    results = {
+        "n_tokens": F.col("n_tokens"),
+        "n_known": F.col("found.n_known") + F.coalesce("more", F.lit(0)),
+        "base_score": logs - F.col("n_tokens") * space,
+        "score": logs + F.col("found.classes"),
+    }
+    others = [F.col(f"doc.`{name}`") for name in texts.schema["doc"].dataType.names if name not in results]
+    return rows.join(rare, "row", "left").select(*others, *(column.alias(name) for name, column in results.items()))

@@ -75,5 +75,5 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document, learned from all documents outside the held-out fold."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", _held_out(7).alias("held_out"), "text")
     texts = maxent.encoded(docs)
-    model, counts = maxent.train(texts.where("not held_out"))
+    model, counts = maxent.train(texts.where("not doc.held_out"))
     return maxent.score(texts, model, counts).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
