@@ -32,6 +32,9 @@ from pomona.functions.vectors import array_to_vector, euclidean, vector_to_array
 # Bound slack: cells whose lower bound exceeds the search radius by less than
 # this are still visited, so rounding never drops a true neighbour.
 BOUND_SLACK = 1e-9
+# Approximate search visits cells that could hold a candidate nearer than this
+# share of the k-th distance found first.
+BOUND_SHARE = 0.9
 # Queries whose bounds are evaluated together inside one task.
 QUERY_CHUNK = 64
 # Sampled candidates per cell when fitting cell centres.
@@ -272,7 +275,7 @@ def knn(
     index: CellIndex,
     k: int,
     exact: bool = True,
-    extra_cells: int = 2,
+    bound_share: float = BOUND_SHARE,
     exclude_self: bool = False,
 ) -> DataFrame:
     """``qid, rank, cid, distance`` for the ``k`` nearest candidates of each query.
@@ -281,21 +284,22 @@ def knn(
     ascending ``cid``. With ``exact`` the search is exhaustive in effect: a
     second round visits every cell whose lower bound does not exceed the
     query's k-th distance (with a single cell the first round already saw
-    every candidate). Without it only the first cells are visited (plus
-    ``extra_cells``), which trades recall for speed. ``exclude_self`` drops a
+    every candidate). Without it only cells are visited whose lower bound is
+    below ``bound_share`` of that distance: a candidate that is missed is never
+    nearer than that, however many cells there are. ``exclude_self`` drops a
     candidate equal to its query id.
     """
     want = k + 1 if exclude_self else k
-    first = _candidates(index, probe(index, queries, "first", want, 0 if exact else extra_cells))
+    first = _candidates(index, probe(index, queries, "first", want, 0))
     if exclude_self:
         first = first.filter(F.col("qid") != F.col("cid"))
     top = _top_k(first, k).persist(StorageLevel.MEMORY_AND_DISK)
-    if exact and len(index.cell_ids) > 1:
+    if len(index.cell_ids) > 1:
         found = top.groupBy("qid").agg(F.max("distance").alias("_kth"), F.count("*").alias("_n"))
         bounded = queries.join(found, "qid", "left").select(
             "qid",
             "qvec",
-            F.when(F.col("_n") >= k, F.col("_kth")).otherwise(F.lit(float("inf"))).alias("bound"),
+            F.when(F.col("_n") >= k, F.col("_kth") * (1.0 if exact else bound_share)).otherwise(F.lit(float("inf"))).alias("bound"),
         )
         rest = _candidates(index, probe(index, bounded, "rest", want, 0))
         if exclude_self:

@@ -74,9 +74,12 @@ def extract_features(
     out_dir: str,
     root: str = DEFAULT_IMAGE_ROOT,
     split: str = TRAINING,
+    features_path: str | None = None,
 ) -> ExtractionRun:
     """List, featurise and write ``features``, ``quarantine`` and ``report`` under ``out_dir``.
 
+    ``features_path`` puts the feature table elsewhere.
+
     The listing is counted from metadata only (no bytes read) to size the
     rebalance before inference; the staged inference output is written once
     and both tables are split from it. The one-row report holds the listed
@@ -90,7 +93,7 @@ def extract_features(
     staging = f"{out_dir}/_staging"
     sinks.write_parquet(staged, staging)
     done = spark.read.parquet(staging)
-    features_path = sinks.write_features(done.filter(F.col("reason").isNull()), f"{out_dir}/features")
+    features_path = sinks.write_features(done.filter(F.col("reason").isNull()), features_path or f"{out_dir}/features")
     quarantine_path = sinks.write_parquet(
         done.filter(F.col("reason").isNotNull()).select("path", "label", "reason"), f"{out_dir}/quarantine"
     )
@@ -169,16 +172,24 @@ class ReductionRun:
 
 
 def reduce_features(
-    spark: SparkSession, features: DataFrame, out_dir: str, k: int = N_COMPONENTS, dim: int = FEATURE_DIM
+    spark: SparkSession,
+    features: DataFrame,
+    out_dir: str,
+    k: int = N_COMPONENTS,
+    dim: int = FEATURE_DIM,
+    reduced_path: str | None = None,
 ) -> ReductionRun:
-    """Validate, fit and write ``reduced``, ``quarantine``, ``scaler`` and ``axes`` under ``out_dir``."""
+    """Validate, fit and write ``reduced``, ``quarantine``, ``scaler`` and ``axes`` under ``out_dir``.
+
+    ``reduced_path`` puts the reduced table elsewhere.
+    """
     quarantine = sinks.write_parquet(invalid_feature_rows(features, dim), f"{out_dir}/quarantine")
     valid = latest_valid_features(features, dim).persist(StorageLevel.MEMORY_AND_DISK)
     red = fit_reduction(valid, k)
     scored = red.scores(valid).select(
         "path", "label", F.col("scores").cast("array<float>").alias("pca_features")
     )
-    reduced = sinks.write_reduced(scored, f"{out_dir}/reduced")
+    reduced = sinks.write_reduced(scored, reduced_path or f"{out_dir}/reduced")
     scaler = sinks.write_parquet(red.scaler_table(spark), f"{out_dir}/scaler")
     axes = sinks.write_parquet(red.loadings_table(spark), f"{out_dir}/axes")
     valid.unpersist()
@@ -210,9 +221,19 @@ def export_components_csv(spark: SparkSession, tables_dir: str, k: int = N_COMPO
 
 
 def image_tree_to_components(
-    spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT, k: int = N_COMPONENTS
+    spark: SparkSession,
+    tables_dir: str,
+    root: str = DEFAULT_IMAGE_ROOT,
+    k: int = N_COMPONENTS,
+    features_path: str | None = None,
+    reduced_path: str | None = None,
+    csv_path: str | None = None,
 ) -> DataFrame:
-    """The whole flow from stored images to feature table, reduced table and CSV; returns the summary."""
+    """The whole flow from stored images to feature table, reduced table and CSV; returns the summary.
+
+    The three tables replace what is at the given locations; those not given
+    go to new folders below the shared work folder.
+    """
     out = work_dir(spark, "image_tree_to_components")
     extraction = extract_features(
         spark,
@@ -220,11 +241,12 @@ def image_tree_to_components(
         load_grid_backbone(read_table(spark, tables_dir, "model_weights")),
         f"{out}/extract",
         root,
+        features_path=features_path,
     )
     stored = spark.read.parquet(extraction.features_path)
     features = stored.withColumn("extracted_at", F.current_timestamp()).withColumn("model_tag", F.lit("run"))
-    reduction = reduce_features(spark, features, f"{out}/reduce", k)
-    csv_path = export_csv(spark, reduction.reduced_path, f"{out}/csv", k)
+    reduction = reduce_features(spark, features, f"{out}/reduce", k, reduced_path=reduced_path)
+    csv_path = export_csv(spark, reduction.reduced_path, csv_path or f"{out}/csv", k)
     row = [
         (
             reduction.images,

@@ -124,6 +124,9 @@ def feature_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFram
     vec = valid.select(array_to_vector(F.col("features")).alias("v"))
     matrix = Correlation.corr(vec, "v").head()[0].toArray()
     matrix = np.nan_to_num(matrix, nan=0.0)
+    extent = vec.select(Summarizer.metrics("min", "max").summary(F.col("v")).alias("m")).select("m.min", "m.max").head()
+    constant = extent["min"].toArray() == extent["max"].toArray()
+    matrix[constant, constant] = 0.0
     rows = [(i, matrix[i, i:].tolist()) for i in range(matrix.shape[0])]
     per_dim = spark.createDataFrame(rows, "dim_i int, v array<double>")
     return per_dim.select("dim_i", F.posexplode("v").alias("off", "cov")).select(

@@ -56,7 +56,9 @@ def write_single_csv(wide: DataFrame, path: str, parts: int = 1) -> str:
     ``parts`` > 1: rows are then spread over that many writer tasks.
     """
     out = wide.coalesce(1) if parts <= 1 else wide.repartition(parts)
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    writer = out.write.mode("overwrite").option("header", "true")
+    # By default, Spark would strip outer spaces and so merge labels that differ in them only.
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
     return path
 
 

@@ -75,12 +75,8 @@ def run_new_image_extraction(
     """
     schema = spark.read.parquet(f"{source_folder}/{name_glob}").schema
     stream = table_stream(spark, source_folder, name_glob, schema, max_files_per_trigger)
-    rule = (
-        under_root(root)
-        & under_split(root, split)
-        & matches_glob(file_name(F.col("path")), IMAGE_GLOB)
-        & (F.col("length") > 0)
-    )
+    # Empty files stay in: one that replaces an image must also replace its features.
+    rule = under_root(root) & under_split(root, split) & matches_glob(file_name(F.col("path")), IMAGE_GLOB)
     listed = stream.filter(rule)
     table = BucketedTable(spark, f"{out_dir}/table", key="path", buckets=buckets)
     model = broadcast_model(spark, load_grid_backbone(weights))
@@ -117,7 +113,10 @@ def run_new_image_extraction(
 
 def current_features(table: BucketedTable) -> DataFrame:
     """Rows whose newest version decoded: ``path, label, features, modification_time``."""
-    return table.read().filter(F.col("features").isNotNull()).select(
+    rows = table.read()
+    if rows is None:
+        return table.spark.createDataFrame([], "path string, label string, features array<float>, modification_time timestamp")
+    return rows.filter(F.col("features").isNotNull()).select(
         "path", "label", "features", "modification_time"
     )
 
