@@ -86,9 +86,9 @@ def planned(
     document whole. All documents are taken the whole number of times that
     fits the target; the rest of the target goes to the first documents in a
     fixed random order, so a source ends within half a document of it. The
-    order depends on ids and texts only, so reruns agree. Null texts have no
-    words, documents without a source form a source of their own, and a source
-    without words is not taken.
+    order depends on ids and texts only, so reruns agree; rows that repeat
+    both are taken together. Null texts have no words, documents without a
+    source form a source of their own, and a source without words is not taken.
     """
     text, source = F.col(f"`{text_col}`"), F.col(f"`{source_col}`")
     rows = docs.select(
@@ -97,24 +97,32 @@ def planned(
         F.when(source.isNull(), "null").otherwise(F.concat(F.lit("="), source.cast("string"))).alias("key"),
         F.xxhash64(F.col(f"`{id_col}`"), text).alias("order"),
     ).withColumn("bucket", F.shiftrightunsigned("order", 64 - BUCKET_BITS))
-    # Running sums in two steps, so that no task has to hold a whole source.
-    sums = stored(rows.groupBy("key", "bucket").agg(F.sum("size").alias("bucket_size")), "mix-buckets")
+    # Everything is planned on sizes alone, so that texts move once, into training order.
+    slim = stored(rows.select("key", "bucket", "order", "size"), "mix-sizes")
+    sums = slim.groupBy("key", "bucket").agg(F.sum("size").alias("bucket_size"))
     sources = source_targets(sums.groupBy("key").agg(F.sum("bucket_size").alias("source_size")), schedules, total_share, max_repeats)
+    passes = F.col("target") / F.col("source_size")
+    sources = sources.withColumn("passes", F.when(F.col("source_size") > 0, F.floor(passes)).otherwise(0))
+    sources = sources.withColumn("part", F.col("target") - F.col("passes") * F.col("source_size"))
     earlier = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select("key", "bucket", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)).alias("bucket_start"))
+    starts = sums.withColumn("bucket_start", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)))
     starts = stored(starts.join(sources, "key"), "mix-starts")
-    within = Window.partitionBy("key", "bucket").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("in_bucket", F.coalesce(F.sum("size").over(within), F.lit(0))).join(starts, ["key", "bucket"])
-    rows = rows.withColumn("middle", F.col("bucket_start") + F.col("in_bucket") + F.col("size") / 2)
-    passes = F.col("target") / F.col("source_size")
-    part = (passes - F.floor(passes)) * F.col("source_size")
-    rows = rows.withColumn(
-        "copies",
-        F.when(F.col("source_size") > 0, F.floor(passes) + (F.col("middle") < part).cast("long")).otherwise(0).cast("int"),
-    )
+    # The bucket in which a source's last pass ends is cut at the document that comes nearest to the target.
+    ends = (F.col("bucket_start") < F.col("part")) & (F.col("part") < F.col("bucket_start") + F.col("bucket_size"))
+    cut = slim.join(starts.where(ends).select("key", "bucket", "bucket_start", "part"), ["key", "bucket"])
+    within = Window.partitionBy("key").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    middle = F.col("bucket_start") + F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("size") / 2
+    cut = cut.withColumn("taken", middle < F.col("part")).groupBy("key", "bucket").agg(F.max(F.when(F.col("taken"), F.col("order"))).alias("last"))
+    starts = starts.join(cut.withColumn("is_cut", F.lit(True)), ["key", "bucket"], "left")
+    rows = rows.join(stored(starts, "mix-plan"), ["key", "bucket"])
+    in_part = F.when(F.col("is_cut"), F.col("order") <= F.col("last")).otherwise(F.col("bucket_start") < F.col("part"))
+    rows = rows.withColumn("copies", (F.col("passes") + F.coalesce(in_part, F.lit(False)).cast("int")).cast("int"))
+    # Hashes are spread evenly, so a document's hash tells its place within its bucket.
+    share_of_bucket = F.shiftrightunsigned(F.shiftleft("order", BUCKET_BITS), BUCKET_BITS) / float(1 << (64 - BUCKET_BITS))
+    rows = rows.withColumn("place", F.col("bucket_start") + share_of_bucket * F.col("bucket_size"))
 
     def position(copy: Column) -> Column:
-        share = F.least((copy * F.col("source_size") + F.col("middle")) / F.col("target"), F.lit(1.0))
+        share = F.least((copy * F.col("source_size") + F.col("place")) / F.col("target"), F.lit(1.0))
         times = [F.when(F.col("turn") == k, demand_time(share, knots)) for k, knots in enumerate(schedules)]
         return F.coalesce(*times)
 
@@ -133,6 +141,7 @@ def mixed(docs: DataFrame, **settings) -> DataFrame:
 
 def mixture_report(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
     """One row per document, in training order: its size, its source's target and the words the mix takes of it."""
-    plan = planned(docs, id_col=id_col, **settings).orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return plan.select(F.col(f"doc.`{id_col}`").alias(id_col), "size", "source_size", "target", taken, "positions")
+    plan = planned(docs, id_col=id_col, **settings)
+    plan = plan.select(F.col(f"doc.`{id_col}`").alias(id_col), "size", "source_size", "target", taken, "positions")
+    return plan.orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
