@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 from pyspark import Broadcast
@@ -15,7 +18,12 @@ CACHE_ENTRIES = 1_000_000
 
 #: Byte-level BPE never joins a space to what stands before it, except in a run of white space.
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
-_SPACE_RUN = re.compile(r"\s ")
+_SPACE_RUN = re.compile(r"\s\s")
+#: Marks that form a piece of their own behind letters. An apostrophe may belong to the letters after it.
+_MARKS = ".,;:!?)"
+#: Byte-level BPE spells printable bytes as themselves and numbers the others from 256.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_ALPHABET = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 _ENCODERS: dict[int, Encoder] = {}
 
@@ -24,31 +32,55 @@ class Encoder:
     """Encodes texts word by word and remembers the ids of words, so common ones are encoded once.
 
     The memory is emptied when it reaches ``CACHE_ENTRIES`` words. Strings of
-    special tokens in a text are ordinary text.
+    special tokens in a text are ordinary text. Only byte-level BPE with its
+    standard way of splitting texts is supported.
     """
 
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        splitter = json.loads(model)["pre_tokenizer"] or {}
+        if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+            raise ValueError("the tokenizer isn't a byte-level BPE with the standard split")
         self._tokenizer = Tokenizer.from_str(model)
         self._tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # Pieces reach the tokenizer split and in its alphabet, which leaves it only the merging to do.
+        self._splitter = self._tokenizer.pre_tokenizer
+        self._tokenizer.pre_tokenizer = pre_tokenizers.Sequence([])
+        self._type = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self._type)
         self._known: dict[str, bytes] = {}
 
+    def _pieces(self, word: str) -> list[str]:
+        """The parts of a word that the tokenizer encodes on their own."""
+        letters = word.rstrip(_MARKS)
+        if letters.removeprefix(" ").isalpha():
+            return [letters, word[len(letters) :]] if len(letters) < len(word) else [word]
+        return [word[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(word)]
+
+    def _learn(self, words: Iterable[str]) -> None:
+        pieces = {word: self._pieces(word) for word in words}
+        new = list(set(chain.from_iterable(pieces.values())).difference(self._known))
+        spelled = [piece.encode().decode("latin-1").translate(_ALPHABET) for piece in new]
+        for piece, found in zip(new, self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
+            self._known[piece] = array(self._type, found.ids).tobytes()
+        for word, parts in pieces.items():
+            if len(parts) != 1:
+                self._known[word] = b"".join([self._known[part] for part in parts])
+
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
         split = []
         for text in texts:
             text = text or ""
-            # Without runs of white space, plain string methods find the same places as the pattern.
+            # Without runs of white space, plain string methods can part words from spaces and lines from line ends.
             plain = "\x00" not in text and not text.startswith(" ") and not _SPACE_RUN.search(text)
-            split.append(text.replace(" ", "\x00 ").split("\x00") if plain else _BEFORE_SPACE.split(text))
+            marked = text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00") if plain else ""
+            split.append(marked.split("\x00") if plain else _BEFORE_SPACE.split(text))
         if len(self._known) > CACHE_ENTRIES:
             self._known.clear()
-        new = [word for word in {w for words in split for w in words} if word not in self._known]
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, self.dtype).tobytes()
+        self._learn(set(chain.from_iterable(split)).difference(self._known))
         ids = self._known.__getitem__
         return [np.frombuffer(b"".join(map(ids, words)), self.dtype) for words in split]
 

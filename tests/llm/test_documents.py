@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pomona.llm import exact, language, maxent, mixing, packing, quality, simhash, token_shards
 from pomona.llm.components import component_roots
+from pomona.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from pomona.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -364,3 +366,18 @@ def test_language_model_scores(spark, docs, nothing):
     assert maxent.score(texts, *maxent.train(texts)).count() == len(_rows())
     texts = maxent.encoded(nothing)
     assert maxent.score(texts, *maxent.train(texts)).count() == 0
+
+
+def test_words_encode_as_in_the_whole_text():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as file:
+        model = file.read()
+    whole = Tokenizer.from_str(model)
+    whole.encode_special_tokens = True
+    random = np.random.default_rng(5)
+    # Made-up texts that put all kinds of characters next to each other.
+    parts = ["a", "the", "\u00e9", "\u4e00", "1", "\u00bd", "'s", "'", " ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x00", ".", "!)", "\u0301", "\u0120", "<|endoftext|>"]
+    texts = ["".join(random.choice(parts, random.integers(0, 14))) for _ in range(20_000)]
+    found = Encoder(model).encode(texts)
+    assert [x.tolist() for x in found] == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
