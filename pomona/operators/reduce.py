@@ -97,6 +97,21 @@ class Reduction:
             out = out.withColumn("scaled", vector_to_array(F.col("_scaled")))
         return out.drop(self.input_col, "_scaled", "_raw_scores", "_scores")
 
+    def save(self, path: str) -> None:
+        """Store the fitted models below ``path``, for :meth:`load`."""
+        self.scaler.save(f"{path}/scaler")
+        self.pca.save(f"{path}/axes")
+        row = [(self.signs.tolist(), self.ratios.tolist(), self.n_rows)]
+        fit = SparkSession.active().createDataFrame(row, "signs array<double>, ratios array<double>, n_rows bigint")
+        fit.write.parquet(f"{path}/fit")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Reduction:
+        """A stored reduction."""
+        fit = spark.read.parquet(f"{path}/fit").first()
+        scaler, pca = StandardScalerModel.load(f"{path}/scaler"), PCAModel.load(f"{path}/axes")
+        return cls(scaler, pca, np.array(fit.signs), np.array(fit.ratios), fit.n_rows)
+
     def scaler_table(self, spark: SparkSession) -> DataFrame:
         """``dim, mean, std`` per input dimension."""
         one = spark.createDataFrame(

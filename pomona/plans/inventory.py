@@ -9,7 +9,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,7 @@ from pomona.sources.store import (
     listed_files,
     scanned_files,
     split_of,
+    under_root,
     under_split,
     with_content_md5,
 )
@@ -208,6 +209,30 @@ def _normalize_labels(labels: pd.Series) -> pd.Series:
     return labels.map(normalize_label)
 
 
+def class_arrival_drift(spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
+    """How each class's share of newly stored training images moves from week to week.
+
+    Every upload counts, also of a path stored before. One row per label and
+    week with any upload: ``week`` (its Monday, in UTC), ``label``,
+    ``arrivals``, ``share`` of the week's uploads and its ``change`` since the
+    week before that had any.
+    """
+    rule = under_root(root) & under_split(root, TRAINING) & matches_glob(file_name(F.col("path")), IMAGE_GLOB)
+    listed = _files(spark, tables_dir).filter(rule & (F.col("length") > 0) & F.col("modification_time").isNotNull())
+    uploads = listed.select("path", "modification_time").distinct()
+    week = F.date_trunc("week", F.to_utc_timestamp("modification_time", F.current_timezone())).cast("date")
+    counts = uploads.groupBy(week.alias("week"), parent_segment(F.col("path")).alias("label")).count()
+    # Both lists below have one entry per calendar week at most.
+    totals = counts.groupBy("week").agg(F.sum("count").alias("total"))
+    calendar = totals.agg(F.collect_list(F.struct("week", "total"))).scalar()
+    by_week = F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("by_week")
+    grid = counts.groupBy("label").agg(by_week).withColumn("at", F.explode(calendar))
+    arrivals = F.coalesce(F.try_element_at("by_week", F.col("at.week")), F.lit(0).cast("long"))
+    shares = grid.select(F.col("at.week").alias("week"), "label", arrivals.alias("arrivals"), (arrivals / F.col("at.total")).alias("share"))
+    before = F.lag("share").over(Window.partitionBy("label").orderBy("week"))
+    return shares.withColumn("change", F.col("share") - before)
+
+
 def label_variant_collisions(spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
     """Normalised class names held by two or more raw folder names.
 
@@ -443,3 +468,18 @@ UNION ALL SELECT 'valid_paths', (SELECT count(DISTINCT path) FROM image_features
 
 URL_PARENT_SEGMENT_SQL = """SELECT page_id,
   CASE WHEN len(string_split(url, '/')) >= 2 THEN string_split(url, '/')[-2] END AS segment FROM pages"""
+
+CLASS_ARRIVAL_DRIFT_SQL = f"""WITH uploads AS (
+  SELECT DISTINCT path, modification_time FROM image_files
+  WHERE length > 0 AND {VISIBLE} AND starts_with(path, '{ROOT}/Training/') AND ends_with(path, '.jpg')
+),
+dated AS (
+  SELECT date_trunc('week', timezone('UTC', modification_time))::DATE AS week, string_split(path, '/')[-2] AS label FROM uploads
+),
+grid AS (
+  SELECT w.week, l.label, count(d.week) AS arrivals
+  FROM (SELECT DISTINCT week FROM dated) w CROSS JOIN (SELECT DISTINCT label FROM dated) l
+  LEFT JOIN dated d ON d.week = w.week AND d.label = l.label GROUP BY ALL
+),
+shares AS (SELECT *, arrivals / sum(arrivals) OVER (PARTITION BY week) AS share FROM grid)
+SELECT *, share - lag(share) OVER (PARTITION BY label ORDER BY week) AS change FROM shares"""

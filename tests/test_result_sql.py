@@ -22,6 +22,7 @@ CASES = {
     "listing_reconciliation": (inv.listing_reconciliation, inv.LISTING_RECONCILIATION_SQL),
     "file_version_history": (inv.file_version_history, inv.FILE_VERSION_HISTORY_SQL),
     "label_distribution": (inv.label_distribution, inv.LABEL_DISTRIBUTION_SQL),
+    "class_arrival_drift": (inv.class_arrival_drift, inv.CLASS_ARRIVAL_DRIFT_SQL),
     "exact_duplicate_images": (inv.exact_duplicate_images, inv.EXACT_DUPLICATE_IMAGES_SQL),
     "train_test_leakage": (inv.train_test_leakage, inv.TRAIN_TEST_LEAKAGE_SQL),
     "duplicate_image_members": (inv.duplicate_image_members, inv.DUPLICATE_IMAGE_MEMBERS_SQL),
