@@ -65,9 +65,11 @@ class Allocation:
             taken = np.diff(served, axis=0)
             before = taken[:, :queue].sum(axis=1)
             first, after = served[:-1, queue], served[1:, queue]
-            for k in np.flatnonzero((after > start) & (first < end)):
-                cut = min(end, int(after[k]))
-                yield window + int(k), int(before[k]) + start - int(first[k]), cut - start
+            cuts = np.flatnonzero((after > start) & (first < end))
+            columns = (window + cuts, before[cuts] - first[cuts], after[cuts])
+            for sequence, shift, last_token in zip(*(column.tolist() for column in columns)):
+                cut = min(end, last_token)
+                yield sequence, shift + start, cut - start
                 start = cut
             window = last
 

@@ -24,6 +24,14 @@ _MARKS = ".,;:!?)"
 #: Byte-level BPE spells printable bytes as themselves and numbers the others from 256.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _ALPHABET = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_ALPHABET[32])
+
+
+def _spelled(piece: str) -> str:
+    """The piece's UTF-8 bytes in the alphabet of byte-level BPE."""
+    if piece.isascii() and piece.isprintable():
+        return piece.replace(" ", _SPACE)
+    return piece.encode().decode("latin-1").translate(_ALPHABET)
 
 _ENCODERS: dict[int, Encoder] = {}
 
@@ -62,8 +70,7 @@ class Encoder:
     def _learn(self, words: Iterable[str]) -> None:
         pieces = {word: self._pieces(word) for word in words}
         new = list(set(chain.from_iterable(pieces.values())).difference(self._known))
-        spelled = [piece.encode().decode("latin-1").translate(_ALPHABET) for piece in new]
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
+        for piece, found in zip(new, self._tokenizer.encode_batch_fast(list(map(_spelled, new)), add_special_tokens=False)):
             self._known[piece] = array(self._type, found.ids).tobytes()
         for word, parts in pieces.items():
             if len(parts) != 1:
