@@ -28,12 +28,12 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*\Z",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
 @dataclass
 class Element:
-    """An element by its ``name`` (tag and class names) with its elements and texts in page order."""
+    """An element by its ``name`` (tag, class names, and ids after a ``#``) with its elements and texts in page order."""
 
     name: str
     children: list = field(default_factory=list)
@@ -48,9 +48,12 @@ class Text:
 
 
 def _name(tag: str, attributes: str) -> str:
-    found = {word.lower() for match in _NAMES.findall(attributes) for word in "".join(match).split()} if attributes else ()
-    # Numbers in names tell items of one template apart, not templates.
-    return ".".join([tag, *sorted({re.sub(r"\d+", "0", word) for word in found})])
+    found = set()
+    for kind, *values in _NAMES.findall(attributes) if attributes else ():
+        mark = "#" if kind.lower() == "id" else ""
+        # Numbers in names tell items of one template apart, not templates. Dots part the names.
+        found |= {mark + re.sub(r"\d+", "0", word.lower()).replace(".", "_") for word in "".join(values).split()}
+    return ".".join([tag, *sorted(found)])
 
 
 def read_page(source: str) -> Element:

@@ -45,20 +45,66 @@ BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
 ARTICLE_TAGS = {"article", "main"}
 #: Headings such as "Summary" stand in many articles and still belong to them.
 HEADING = re.compile(r"/h[1-6][^/]*$")
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[.\s_-])(?:ad|ads|adv|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side-bar|menu|navbar|nav|navigation|breadcrumbs?|"
-    r"header|masthead|footer|cookies?|consent|notice|notices|alert|popup|modal|newsletter|subscribe|subscription|signup|login|"
-    r"comments?|commentlist|respond|disqus\w*|reply|replies|share|sharing|social|related|recommended|pagination|pager|"
-    r"complementary|contentinfo|search)(?:$|[.\s_-])"
+#: Whole class names, ids and roles of page furniture; numbered ones too.
+BOILERPLATE_NAME = re.compile(
+    r"(?:ad|ads|adv|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side-bar|menu|navbar|nav|navigation|breadcrumbs?|"
+    r"(?:site-|page-)?(?:header|footer)|masthead|cookies?|consent|notice|notices|alert|popup|modal|newsletter|subscribe|subscription|"
+    r"signup|login|comments?|commentlist|respond|disqus\w*|reply|replies|share|sharing|social|related|recommended|pagination|pager|"
+    r"complementary|contentinfo|search)(?:[_-]?0)?"
 )
+#: Headers of an article hold its title.
+HEADER_NAMES = {"header", "page-header"}
+#: An element with more than this share of a page's text outside links is never furniture.
+MOST_TEXT = 0.5
 
 
 def is_boilerplate(name: str, in_article: bool) -> bool:
-    """Whether an element's tag or class names mark it as page furniture."""
-    tag, _, names = name.partition(".")
+    """Whether an element's tag, class names or id mark it as page furniture; ids in articles and of headings name sections."""
+    tag, *names = name.split(".")
     if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article):
         return True
-    return bool(names) and tag not in ("html", "body", *ARTICLE_TAGS) and bool(BOILERPLATE_NAMES.search(names))
+    if tag in ("html", "body", *ARTICLE_TAGS):
+        return False
+    if in_article or HEADING.match(f"/{tag}"):
+        names = [n for n in names if n[:1] != "#" and n not in HEADER_NAMES]
+    return any(BOILERPLATE_NAME.fullmatch(n.removeprefix("#")) for n in names)
+
+
+def read_content(source: str) -> Element:
+    """The page's tree without its furniture.
+
+    What holds the content stays, whatever its names: an element with most of
+    the page's text, with a ``main`` element, or with an ``article`` that isn't
+    part of another one, as comments are.
+    """
+    page = read_page(source)
+    held: dict[int, tuple[int, set]] = {}
+
+    def weigh(element: Element) -> tuple[int, set]:
+        chars, tags = 0, set()
+        for child in element.children:
+            if isinstance(child, Text):
+                chars += len(child.text) - child.link_chars
+            else:
+                own, inner = weigh(child)
+                chars += own
+                tags |= inner | ({child.name.split(".")[0]} & ARTICLE_TAGS)
+        held[id(element)] = chars, tags
+        return chars, tags
+
+    def is_furniture(element: Element, around: frozenset) -> bool:
+        chars, tags = held[id(element)]
+        if chars > MOST_TEXT * total or "main" in tags or ("article" in tags and "article" not in around):
+            return False
+        return is_boilerplate(element.name, bool(around))
+
+    total, _ = weigh(page)
+    stack = [(page, frozenset())]
+    while stack:
+        element, around = stack.pop()
+        element.children = [c for c in element.children if isinstance(c, Text) or not is_furniture(c, around)]
+        stack += [(c, around | ({c.name.split(".")[0]} & ARTICLE_TAGS)) for c in element.children if isinstance(c, Element)]
+    return page
 
 
 # A wrapper node is [name, pages, optional, repeated, children]; a text slot is
@@ -125,9 +171,7 @@ def template_parts(wrapper: list) -> dict[str, list]:
         node, path, in_article = queue.pop()
         for child in node[4]:
             if child[0] != "#":
-                inside = in_article or child[0].split(".")[0] in ARTICLE_TAGS
-                if not is_boilerplate(child[0], inside):
-                    queue.append((child, f"{path}/{child[0]}", inside))
+                queue.append((child, f"{path}/{child[0]}", in_article or child[0].split(".")[0] in ARTICLE_TAGS))
             elif child[4] is None:
                 varies = True
                 if child[3] and not in_article and child[6] > MAX_LINK_SHARE * child[5]:
@@ -151,10 +195,9 @@ def main_text(source: str, texts: frozenset = frozenset(), links: frozenset = fr
                     (inside if in_article else outside).append(child)
                 continue
             within = in_article or child.name.split(".")[0] in ARTICLE_TAGS
-            if not is_boilerplate(child.name, within):
-                stack += [(c, f"{path}/{child.name}", within) for c in reversed(child.children)]
+            stack += [(c, f"{path}/{child.name}", within) for c in reversed(child.children)]
 
-    walk(read_page(source), "", False)
+    walk(read_content(source), "", False)
     found = inside or [block for block in outside if block.link_chars <= MAX_LINK_SHARE * len(block.text)]
     return "\n".join(block.text for block in found)
 
@@ -172,7 +215,7 @@ def infer_templates(pages: DataFrame) -> DataFrame:
 
         for batch in batches:
             for host, source in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                wrapper = _as_wrapper(read_page(source))
+                wrapper = _as_wrapper(read_content(source))
                 held[host] = _merged(held[host], wrapper) if host in held else wrapper
                 if len(held) > HELD_HOSTS:
                     yield flush()

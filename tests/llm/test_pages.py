@@ -93,6 +93,25 @@ def test_main_text_leaves_out_what_the_host_repeats(pages):
     assert found[64].text == "plain é text bold" and found[65].text == "deep"
 
 
+@pytest.mark.parametrize("source", [
+    "<div class='content-sidebar-wrap'><main><p>Story</p></main></div>",
+    "<div class='content no-sidebar'><p>Story</p></div>",
+    "<div class='sidebar'><article><p>Story</p></article></div><p>Other words that stand outside</p>",
+    "<form id='page'><nav><a href='/'>Home</a></nav><p>Story</p></form>",
+])
+def test_elements_that_hold_the_content_stay(source):
+    assert wrappers.main_text(source) == "Story"
+
+
+def test_sections_of_an_article_stay_and_its_furniture_goes():
+    source = (
+        "<article><div class='header'><h1>Title</h1></div><p>A first part that is long enough</p><section id='social-impact'><p>Impact</p></section>"
+        "<h2 id='related'>Related work</h2><p>Earlier</p><div class='share'>Share this</div>"
+        "<section class='comments'><article>First!</article></section></article>"
+    )
+    assert wrappers.main_text(source).split("\n") == ["Title", "A first part that is long enough", "Impact", "Related work", "Earlier"]
+
+
 def test_empty_tables(spark, pages):
     nothing = spark.createDataFrame([], SCHEMA)
     assert wrappers.extract_main_text(nothing).count() == 0
