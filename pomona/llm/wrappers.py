@@ -12,9 +12,9 @@ give up their article: the text in ``article`` or ``main`` elements where there
 are any, without boilerplate elements and what the wrapper assigns to the
 template.
 
-Wrappers are inferred in every task and merged in a tree, so a host of any
-size never has to meet in one task. A wrapper grows with the variety of a
-host's markup, not with its pages.
+Pages with the same content count once. Wrappers are inferred in every task
+and merged in a tree, so a host of any size never has to meet in one task. A
+wrapper grows with the variety of a host's markup, not with its pages.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -34,8 +35,11 @@ from pyspark.sql import functions as F
 from pomona.llm.html_blocks import Element, Text, read_page
 from pomona.llm.texts import stored
 
-#: A text is the template's if at least so many pages of the host have it in its place, and none has another.
+#: A text is the template's if at least so many distinct pages of the host, and this share of them, have it in its place, and none has another.
 MIN_TEMPLATE_PAGES = 5
+MIN_TEMPLATE_SHARE = 0.5
+#: Longer texts stand in wrappers by their digest.
+LONGEST_TEXT = 32
 MAX_LINK_SHARE = 0.6
 LONGEST_GROUP = 3
 MERGED_AT_ONCE = 32
@@ -107,13 +111,18 @@ def read_content(source: str) -> Element:
     return page
 
 
+def _short(text: str) -> str:
+    """The text itself or, if it is long, a digest that stands for it."""
+    return text if len(text) <= LONGEST_TEXT else blake2b(text.encode("utf-8", "surrogatepass"), digest_size=12).hexdigest() + f" {len(text)} characters"
+
+
 # A wrapper node is [name, pages, optional, repeated, children]; a text slot is
 # ["#", pages, optional, repeated, text or None where it varies, characters, characters in links].
 
 
 def _as_wrapper(element: Element) -> list:
     children = [
-        ["#", 1, False, False, child.text, len(child.text), child.link_chars] if isinstance(child, Text) else _as_wrapper(child)
+        ["#", 1, False, False, _short(child.text), len(child.text), child.link_chars] if isinstance(child, Text) else _as_wrapper(child)
         for child in element.children
     ]
     return [element.name, 1, False, False, _with_groups(children)]
@@ -164,8 +173,13 @@ def merge_wrappers(wrappers: Iterator[list]) -> list:
 
 
 def template_parts(wrapper: list) -> dict[str, list]:
-    """What the wrapper assigns to the template: ``texts`` as [path, text] and ``links``, the paths of menus."""
+    """What the wrapper assigns to the template: ``texts`` as [path, text] and ``links``, the paths of menus.
+
+    Texts inside an article are never the template's: articles of one kind
+    share standing phrases.
+    """
     texts, links, varies = [], [], False
+    enough = max(MIN_TEMPLATE_PAGES, MIN_TEMPLATE_SHARE * wrapper[1])
     queue = [(wrapper, "", False)]
     while queue:
         node, path, in_article = queue.pop()
@@ -176,7 +190,7 @@ def template_parts(wrapper: list) -> dict[str, list]:
                 varies = True
                 if child[3] and not in_article and child[6] > MAX_LINK_SHARE * child[5]:
                     links.append(path)
-            elif child[1] >= MIN_TEMPLATE_PAGES and not HEADING.search(path):
+            elif child[1] >= enough and not in_article and not HEADING.search(path):
                 texts.append([path, child[4]])
     # Where nothing varies, the pages are copies of each other and show no template.
     return {"texts": texts if varies else [], "links": links}
@@ -191,8 +205,10 @@ def main_text(source: str, texts: frozenset = frozenset(), links: frozenset = fr
         while stack:
             child, path, in_article = stack.pop()
             if isinstance(child, Text):
-                if (path, child.text) not in texts and path not in links:
-                    (inside if in_article else outside).append(child)
+                if in_article:
+                    inside.append(child)
+                elif path not in links and (path, _short(child.text)) not in texts:
+                    outside.append(child)
                 continue
             within = in_article or child.name.split(".")[0] in ARTICLE_TAGS
             stack += [(c, f"{path}/{child.name}", within) for c in reversed(child.children)]
@@ -203,10 +219,25 @@ def main_text(source: str, texts: frozenset = frozenset(), links: frozenset = fr
 
 
 def infer_templates(pages: DataFrame) -> DataFrame:
-    """(``host``, ``template``) from all pages (``host``, ``html``) with a host."""
+    """(``host``, ``template``) from all pages (``host``, ``html``) with a host; pages with the same content count once."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            rows = []
+            for host, source in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+                wrapper = json.dumps(_as_wrapper(read_content(source)))
+                digest = blake2b(f"{host} {wrapper}".encode(), digest_size=16).digest()
+                if digest not in seen:
+                    seen.add(digest)
+                    rows.append((host, digest, wrapper))
+            hosts, digests, found = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(digests, pa.binary()), pa.array(found, pa.string())], names=["host", "digest", "wrapper"]
+            )
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held = TaskContext.get().partitionId(), {}
+        part, held, seen = TaskContext.get().partitionId(), {}, set()
 
         def flush() -> pa.RecordBatch:
             rows = [pa.array(list(held)), pa.array([part] * len(held), pa.int32()), pa.array([json.dumps(w) for w in held.values()])]
@@ -214,8 +245,11 @@ def infer_templates(pages: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([rows[0].cast(pa.string()), rows[1], rows[2].cast(pa.string())], names=["host", "part", "wrapper"])
 
         for batch in batches:
-            for host, source in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                wrapper = _as_wrapper(read_content(source))
+            for host, digest, source in zip(*(batch[name].to_pylist() for name in ("host", "digest", "wrapper"))):
+                if digest in seen:
+                    continue
+                seen.add(digest)
+                wrapper = json.loads(source)
                 held[host] = _merged(held[host], wrapper) if host in held else wrapper
                 if len(held) > HELD_HOSTS:
                     yield flush()
@@ -231,7 +265,9 @@ def infer_templates(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["host"], pa.array(found, pa.string())], names=["host", "template"])
 
     schema = "host string, part int, wrapper string"
-    wrappers = stored(pages.where("host is not null and html is not null").mapInArrow(infer, schema), "page-wrappers")
+    # Copies meet by digest; each task has dropped its own before, so a large group of them is no burden.
+    distinct = pages.where("host is not null and html is not null").mapInArrow(read, "host string, digest binary, wrapper string")
+    wrappers = stored(distinct.repartition("digest").mapInArrow(infer, schema), "page-wrappers")
     parts = wrappers.agg(F.max("part")).first()[0] or 0
     while True:
         wrappers = stored(wrappers.groupBy("host", F.floor(F.col("part") / MERGED_AT_ONCE)).applyInPandas(merge, schema), "host-wrappers")

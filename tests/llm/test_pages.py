@@ -112,6 +112,19 @@ def test_sections_of_an_article_stay_and_its_furniture_goes():
     assert wrappers.main_text(source).split("\n") == ["Title", "A first part that is long enough", "Impact", "Related work", "Earlier"]
 
 
+def test_texts_of_copies_and_of_articles_are_no_template(spark):
+    listed = "<div><h1>A recipe</h1><p>First {}</p><ul><li>one</li><li>two</li></ul><p>Only here</p></div>"
+    pages = [(k, f"http://big.example/{k}", listed.format(k)) for k in range(6)]
+    pages += [(k, f"http://big.example/{k}", f"<div><h1>Other {k}</h1><p>Words {k}</p></div>") for k in range(6, 20)]
+    pages += [(k, f"http://copied.example/{k}", listed.format(min(k, 36))) for k in range(36, 46)]
+    pages += [(k, f"http://copied.example/{k}", f"<div><h1>Other {k}</h1><p>Words {k}</p></div>") for k in range(46, 48)]
+    article = "<article><h1>Title {0}</h1><p>Words {0}</p><ul><li>x</li></ul><p>Serve warm</p></article>"
+    pages += [(k, f"http://small.example/{k}", article.format(k)) for k in range(20, 30)]
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(found[k] == f"A recipe\nFirst {min(k, 36)}\none\ntwo\nOnly here" for k in (*range(6), *range(36, 46)))
+    assert all(found[k] == f"Title {k}\nWords {k}\nx\nServe warm" for k in range(20, 30))
+
+
 def test_empty_tables(spark, pages):
     nothing = spark.createDataFrame([], SCHEMA)
     assert wrappers.extract_main_text(nothing).count() == 0
