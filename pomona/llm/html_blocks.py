@@ -6,10 +6,12 @@ import html
 import re
 from dataclasses import dataclass, field
 
-#: Elements whose content is never part of a page's text.
-SKIPPED = "script style head template noscript svg math iframe object select textarea button canvas audio video".split()
-#: Elements that neither nest nor hold text.
-VOID = set("area base col embed hr img input link meta source track wbr br".split())
+#: Elements whose content is never part of a page's text. One without an end tag hides nothing, except as in ENDED_BY_OTHERS.
+SKIPPED = set("template svg math object select button canvas audio video title iframe noscript".split())
+#: Elements that also end before the first tag that can't stand in them, by the tags that can.
+ENDED_BY_OTHERS = {"select": {"", "option", "optgroup", "hr"}, "title": {""}}
+#: Elements that neither nest nor hold text. A head counts as one since its end tag may be left out; what it holds is skipped by itself.
+VOID = set("area base col embed head hr img input link meta source track wbr br".split())
 #: Elements inside a line of text; all others begin and end a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
@@ -23,8 +25,11 @@ CLOSED_BY = {
 #: Elements nested more deeply count as part of their parent, as in browsers.
 DEEPEST = 200
 
+# Scripts, styles, text areas and comments run to the end of the page if nothing ends them. Titles, frames and
+# noscript elements are also read as one piece, but only up to an end tag.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(SKIPPED)})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(title|iframe|noscript)(?=[\s/>])[^<]*(?:<(?!/?\2[\s/>])[^<]*)*</\2\s*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*\Z",
     re.IGNORECASE | re.DOTALL,
 )
@@ -56,6 +61,26 @@ def _name(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(found)])
 
 
+def _skips(marks: list[re.Match], end: int) -> dict[int, tuple[int, int]]:
+    """For each start tag whose element is skipped: the number of the mark to go on with, and the place in the page."""
+    found: dict[int, tuple[int, int]] = {}
+    unclosed: dict[str, list[int]] = {}
+    for k, mark in enumerate(marks):
+        tag = (mark[4] or "").lower()
+        if tag not in SKIPPED:
+            continue
+        if not mark[3]:
+            if not mark[5].endswith("/"):
+                unclosed.setdefault(tag, []).append(k)
+        elif unclosed.get(tag):
+            found[unclosed[tag].pop()] = k + 1, mark.end()
+    for name, inner in ENDED_BY_OTHERS.items():
+        for k in unclosed.get(name, ()):
+            after = next((n for n in range(k + 1, len(marks)) if (marks[n][4] or "").lower() not in inner), len(marks))
+            found[k] = after, marks[after].start() if after < len(marks) else end
+    return found
+
+
 def read_page(source: str) -> Element:
     """The page's tree. Markup that is cut off or never closed ends with the page."""
     root = Element("")
@@ -77,21 +102,25 @@ def read_page(source: str) -> Element:
             if in_link:
                 links.append(text)
 
-    at = 0
-    for match in _MARKUP.finditer(source):
+    at = number = 0
+    marks = list(_MARKUP.finditer(source))
+    skips = _skips(marks, len(source))
+    while number < len(marks):
+        match = marks[number]
         add(source[at : match.start()])
         at = match.end()
-        tag = (match[3] or "").lower()
-        if not tag:
+        tag = (match[4] or "").lower()
+        number, at = skips.get(number, (number + 1, at))
+        if not tag or tag in SKIPPED:
             continue
         if tag in INLINE:
-            in_link = (tag == "a" and not match[2]) or (in_link and tag != "a")
+            in_link = (tag == "a" and not match[3]) or (in_link and tag != "a")
         elif tag in VOID:
             if tag == "hr":
                 end_block()
             else:
                 add(" " if tag == "br" else "")
-        elif match[2]:
+        elif match[3]:
             end_block()
             in_link = False
             if tag in tags:
@@ -105,7 +134,7 @@ def read_page(source: str) -> Element:
                 tags.pop()
             element = stack[-1]
             if len(stack) < DEEPEST:
-                element = Element(_name(tag, match[4]))
+                element = Element(_name(tag, match[5]))
                 stack[-1].children.append(element)
             stack.append(element)
             tags.append(tag)

@@ -112,6 +112,20 @@ def test_sections_of_an_article_stay_and_its_furniture_goes():
     assert wrappers.main_text(source).split("\n") == ["Title", "A first part that is long enough", "Impact", "Related work", "Earlier"]
 
 
+@pytest.mark.parametrize("source", [
+    "<head><title>T</title><body><article><p>Story</p><p>End</p></article>",
+    "<head><meta charset=utf-8><title>T <!-- </title><p>Story</p><p>End</p>",
+    "<head><title>T<body><p>Story</p><p>End</p>",
+    "<p>Story</p><object data='x'><p>End</p>",
+    "<p>Story</p><audio src='x'><p>End</p><audio>No sound</audio>",
+    "<p>Story</p><select><option>A<option>B<p>End</p>",
+    "<p>Story</p><button><p>End</p><button>Send</button>",
+    "<p>Story <svg><path d=''/><title>x</title></svg></p><svg/><p>End</p><script>var a = '<p>no</p>'",
+])
+def test_missing_end_tags_hide_no_text(source):
+    assert wrappers.main_text(source) == "Story\nEnd"
+
+
 def test_texts_of_copies_and_of_articles_are_no_template(spark):
     listed = "<div><h1>A recipe</h1><p>First {}</p><ul><li>one</li><li>two</li></ul><p>Only here</p></div>"
     pages = [(k, f"http://big.example/{k}", listed.format(k)) for k in range(6)]
