@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces that fill training sequences, token ids included."""
-    return packing.packed(docs)
+    """Cut the documents, in stored order, into pieces that fill training sequences, token ids included."""
+    return packing.packed(docs, in_file_order=True)
 
 
 STAGES = [

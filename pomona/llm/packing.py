@@ -74,14 +74,19 @@ class Allocation:
             window = last
 
 
-def _tokenised(docs: DataFrame, id_col: str, text_col: str, source_col: str, tokenizer: str | None, end_id: int) -> DataFrame:
-    """Ids of every document with its place among its task's tokens of the same source."""
+def _tokenised(docs: DataFrame, id_col: str, text_col: str, source_col: str, tokenizer: str | None, end_id: int, in_file_order: bool) -> DataFrame:
+    """Ids of every document with its place among the tokens of the same source in its ``part``; parts sort in queue order."""
     model = share_tokenizer(docs.sparkSession, tokenizer)
     source = F.col(f"`{source_col}`")
+    part = F.lpad(F.spark_partition_id().cast("string"), 10, "0")
+    if in_file_order:
+        # Spark deals files out by size. Writers number them, and longer names have the higher numbers.
+        name, block = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
+        part = F.concat(F.lpad(F.length(name).cast("string"), 4, "0"), name, F.lpad(block.cast("string"), 20, "0"), part)
     slim = docs.select(
         F.col(f"`{id_col}`").cast("long").alias("id"),
         F.when(source.isNull(), "null").otherwise(F.concat(F.lit("="), source.cast("string"))).alias("source"),
-        F.spark_partition_id().alias("part"),
+        part.alias("part"),
         F.col(f"`{text_col}`").alias("text"),
     )
 
@@ -92,21 +97,21 @@ def _tokenised(docs: DataFrame, id_col: str, text_col: str, source_col: str, tok
                 rows = batch.slice(at, SLICE_ROWS)
                 ids = [np.append(x, encoder.dtype.type(end_id)) for x in encoder.encode(rows["text"].to_pylist())]
                 starts = []
-                for source, x in zip(rows["source"].to_pylist(), ids):
-                    starts.append(seen.get(source, 0))
-                    seen[source] = starts[-1] + len(x)
+                for queue, x in zip(zip(rows["source"].to_pylist(), rows["part"].to_pylist()), ids):
+                    starts.append(seen.get(queue, 0))
+                    seen[queue] = starts[-1] + len(x)
                 yield pa.RecordBatch.from_arrays(
                     [rows["id"], rows["source"], rows["part"], pa.array(starts, pa.int64()),
                      pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
                     names=["id", "source", "part", "start", "tokens", "ids"],
                 )
 
-    schema = "id long, source string, part int, start long, tokens long, ids binary"
+    schema = "id long, source string, part string, start long, tokens long, ids binary"
     return stored(slim.mapInArrow(encode, schema), "document-tokens")
 
 
 def _queues(tokens: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
-    """Each task's first place in its queue by source, and the queues' totals."""
+    """Each part's first place in its queue by source, and the queues' totals."""
     sums = tokens.groupBy("source", "part").agg(F.sum("tokens").alias("tokens"))
     sources = sums.groupBy("source").agg(F.sum("tokens").alias("own")).withColumn("total", F.sum("own").over(Window.partitionBy()))
     # The smallest sources share a queue until it has a quantum of one token. These windows run over one row per source.
@@ -135,6 +140,7 @@ def packed(
     end_id: int = END_ID,
     window: int = WINDOW_TOKENS,
     with_ids: bool = True,
+    in_file_order: bool = False,
 ) -> DataFrame:
     """Pieces of documents with their place in a training sequence, one row per piece.
 
@@ -144,9 +150,11 @@ def packed(
     ``ids_crc32`` (of the ids as little-endian 32-bit integers) and, unless
     ``with_ids`` is false, the token ``ids`` themselves. All sequences but the
     last are full. Repeated rows are packed as often as they occur; documents
-    without a source form a source of their own.
+    without a source form a source of their own. With ``in_file_order``,
+    ``docs`` is read from files, and each source's documents are packed in the
+    order in which they were written.
     """
-    tokens = _tokenised(docs, id_col, text_col, source_col, tokenizer, end_id)
+    tokens = _tokenised(docs, id_col, text_col, source_col, tokenizer, end_id, in_file_order)
     places, totals = _queues(tokens, window)
     shares = Allocation(totals, window)
     names = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32", *["ids"] * with_ids]

@@ -14,10 +14,12 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pomona.llm import exact, language, maxent, mixing, packing, quality, simhash, token_shards
 from pomona.llm.components import component_roots
 from pomona.llm.tokens import DEFAULT_TOKENIZER, Encoder
-from pomona.session import work_dir
+from pomona.session import scoped_conf, work_dir
+from pomona.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, lang string, row int, key string, size int, codes int, score int, doc int"
@@ -230,6 +232,24 @@ def test_early_sources_come_early(spark):
     assert first["s0"] > last["s0"] and first["s2"] < last["s2"]
 
 
+def test_the_pipeline_packs_each_source_in_training_order(spark):
+    rows = [(k, _sentence(k, 30 + k % 90, 5000), f"s{k % 3}", "xx") for k in range(600)]
+    folder = work_dir(spark, "test-documents")
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(f"{folder}/documents.parquet")
+    several_files = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.openCostInBytes": "0", "spark.sql.files.maxPartitionBytes": "20000",
+    }
+    with scoped_conf(spark, **several_files):
+        found = corpus_pipeline.run(spark, folder).select("doc_id", "start", "sequence_id", "offset").collect()
+        docs = read_table(spark, folder, "documents")
+        for _, stage in corpus_pipeline.STAGES[:3]:
+            docs = stage(spark, docs, folder)
+        plan = mixing.planned(docs).select("doc.doc_id", F.explode("positions").alias("position")).orderBy("position").collect()
+    for source in range(3):
+        starts = sorted((r.sequence_id, r.offset, r.doc_id) for r in found if r.start == 0 and r.doc_id % 3 == source)
+        assert len(starts) > 100 and [doc for *_, doc in starts] == [r.doc_id for r in plan if r.doc_id % 3 == source]
+
+
 # Tokens
 
 
