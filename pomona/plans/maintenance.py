@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pomona.functions.vectors import is_valid_vector
@@ -71,36 +71,64 @@ def extraction_todo(
     return joined.select("path", "label", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def _newest_unless_failed(rows: DataFrame) -> DataFrame:
+    """The newest valid row per path; a row without a vector marks a failure that ends all older ones."""
+    failed = F.max(F.when(F.col("features").isNull(), F.col("extracted_at"))).over(Window.partitionBy("path"))
+    rows = rows.withColumn("_failed", failed)
+    return newest_valid_per_path(rows.where("_failed is null or extracted_at > _failed"))
+
+
 def resume_extraction(
     spark: SparkSession,
     files: DataFrame,
-    features_path: str,
+    table: BucketedTable,
+    todo: DataFrame,
     weights: DataFrame,
     root: str = DEFAULT_IMAGE_ROOT,
     split: str = TRAINING,
     model_tag: str = "backbone-a1",
-) -> int:
-    """Featurise only the files still to do and append them to the feature table at ``features_path``."""
-    todo = extraction_todo(files, spark.read.parquet(features_path), root, split).select("path")
-    listed = listed_files(files, root, split, with_content=True).join(todo, "path", "left_semi")
+) -> None:
+    """Featurise only the files in ``todo`` and merge them into the feature ``table``.
+
+    New vectors replace their paths' stale and invalid rows, so the table ends
+    as if the run had never stopped. Files that can't be decoded lose older vectors.
+    """
+    listed = listed_files(files, root, split, with_content=True)
+    listed = listed.join(todo.select("path"), "path", "left_semi")
+    # A few images can hold many bytes: spread them before inference.
+    listed = listed.repartition(spark.sparkContext.defaultParallelism)
     model = broadcast_model(spark, load_grid_backbone(weights))
-    new_rows = featurize_images(listed, model, passthrough=("path", "label"))
-    new_rows = new_rows.select(
-        *FEATURE_COLUMNS[:3], F.current_timestamp().alias("extracted_at"), F.lit(model_tag).alias("model_tag")
-    )
-    staged = f"{features_path}/_resume_{spark.sparkContext.applicationId}"
-    new_rows.write.mode("overwrite").parquet(staged)
-    appended = spark.read.parquet(staged)
-    count = appended.count()
-    appended.write.mode("append").parquet(features_path)
-    return count
-
-
-def resume_feature_extraction(spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
-    """Listed training images that still need features, with why."""
-    return extraction_todo(
-        read_table(spark, tables_dir, "image_files"), read_table(spark, tables_dir, "image_features"), root
-    )
+    new_rows = featurize_images(listed, model, passthrough=("path", "label", "modification_time"), keep_failures=True)
+    # A file can be dated ahead of this clock; its vector is never older than the file.
+    extracted_at = F.greatest(F.current_timestamp(), F.col("modification_time")).alias("extracted_at")
+    new_rows = new_rows.select(*FEATURE_COLUMNS[:3], extracted_at, F.lit(model_tag).alias("model_tag"))
+    staged = work_dir(spark, "resume_extraction")
+    new_rows.write.parquet(staged)
+    table.merge(spark.read.parquet(staged), _newest_unless_failed)
+
+
+def resume_feature_extraction(
+    spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT, table_path: str | None = None
+) -> DataFrame:
+    """Finish an interrupted extraction; returns the training images that still needed features, with why.
+
+    The finished table is a :class:`BucketedTable` at ``table_path`` (by
+    default a new folder): the newest valid stored row of each path, and new
+    rows for the returned images. A table that is there already is taken up
+    where it stands.
+    """
+    files = read_table(spark, tables_dir, "image_files")
+    table = BucketedTable(spark, table_path or work_dir(spark, "resume_feature_extraction"), key="path")
+    features = table.read()
+    if features is None:
+        features = read_table(spark, tables_dir, "image_features")
+        table.merge(valid_rows(features.select(*FEATURE_COLUMNS)), newest_valid_per_path)
+    # The list is stored, since the merge changes what it is made from.
+    listed = work_dir(spark, "extraction_todo")
+    extraction_todo(files, features, root).write.parquet(listed)
+    todo = spark.read.parquet(listed)
+    resume_extraction(spark, files, table, todo, read_table(spark, tables_dir, "model_weights"), root)
+    return todo
 
 
 # ---------------------------------------------------------------- result SQL

@@ -7,11 +7,14 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 
 from pomona import sinks
 from pomona.layout import DEFAULT_IMAGE_ROOT, FEATURE_DIM
 from pomona.operators.neighbours import build_cells, knn
-from pomona.plans import extraction, images, reduction
+from pomona.plans import extraction, images, maintenance, reduction
+from pomona.sinks import BucketedTable
+from pomona.sources.store import listed_files
 from pomona.streaming import upserts
 from tests.conftest import data_dir
 from tests.imagegen import png_bytes
@@ -77,3 +80,29 @@ def test_approximate_search_keeps_its_recall_with_many_cells(spark):
         truth = {f"{j:04d}" for j in np.argsort(((x[:800] - x[q]) ** 2).sum(axis=1), kind="stable")[:5]}
         hits += len(truth & {r.cid for r in found if r.qid == f"{q:04d}"})
     assert hits >= 0.9 * 500
+
+
+def test_a_resumed_extraction_ends_like_an_uninterrupted_one(spark, tmp_path):
+    source, folder = data_dir("sf0.001"), str(tmp_path)
+    for name in ("image_files", "model_weights"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    whole = {r.path: r for r in extraction.extract_image_features(spark, source).collect()}
+    paths = sorted(whole)
+    late, early = dt.datetime(2030, 1, 1), dt.datetime(2000, 1, 1)
+    # The stopped run left a third of the images undone, and made-up stale and broken rows.
+    rows = [(p, whole[p].label, whole[p].features, late, "a") for p in paths[::3]]
+    rows += [(p, whole[p].label, [0.0] * 1280, early, "a") for p in paths[1::6]]
+    rows += [(p, whole[p].label, [1.0], late, "a") for p in paths[4::6]]
+    listed = listed_files(spark.read.parquet(f"{folder}/image_files.parquet")).collect()
+    rows += [(r.path, r.label, [0.0] * 1280, early, "a") for r in listed if r.path not in whole]  # unreadable by now
+    schema = "path string, label string, features array<float>, extracted_at timestamp, model_tag string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/image_features.parquet")
+    table = f"{folder}/finished"
+    todo = {r.path: r.reason for r in maintenance.resume_feature_extraction(spark, folder, table_path=table).collect()}
+    assert {p for p in todo if p in whole} == set(paths) - set(paths[::3])
+    assert {todo[p] for p in paths[1::6]} == {"stale"} and {todo[p] for p in paths[4::6]} == {"invalid"}
+    found = BucketedTable(spark, table).read().collect()
+    assert len(found) == len(whole)
+    assert all(r.label == whole[r.path].label and r.features == pytest.approx(whole[r.path].features, abs=1e-5) for r in found)
+    again = maintenance.resume_feature_extraction(spark, folder, table_path=table)
+    assert not {r.path for r in again.collect()} & set(whole)
