@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.llm import exact, language, maxent, mixing, packing, quality, simhash, token_shards, warc, wrappers
+from pomona.llm import exact, language, maxent, mixing, packing, quality, simhash, token_shards, warc, whitening, wrappers
 from pomona.session import work_dir
 from pomona.sources.tables import read_table
 
@@ -77,3 +77,12 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = maxent.encoded(docs)
     model, counts = maxent.train(texts.where("not doc.held_out"))
     return maxent.score(texts, model, counts).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's scores on the four strongest principal components, scaled to variance one.
+
+    ``deviation`` is null where it doesn't fit 64 bits.
+    """
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
