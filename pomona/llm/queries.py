@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.llm import exact, language, maxent, mixing, packing, quality, simhash, token_shards, warc, whitening, wrappers
+from pomona.llm import exact, language, maxent, mixing, packing, passages, quality, simhash, token_shards, warc, whitening, wrappers
 from pomona.session import work_dir
 from pomona.sources.tables import read_table
 
@@ -86,3 +86,12 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     found = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=4)
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is passages that occur elsewhere, and a digest of the rest."""
+    found = passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
