@@ -1,10 +1,12 @@
 """Standardisation and principal components with Spark ML.
 
 Fitting follows the classic recipe: a ``StandardScaler`` with mean and
-sample deviation (a deviation of 0 scales to 0), then ``PCA`` on the scaled
-vectors. Both fits are distributed aggregations whose results are bounded by
-the vector width, not by the row count: the scaler keeps two vectors and PCA
-a width x width covariance that is decomposed on the driver.
+sample deviation (a deviation of 0 scales to 0), then principal axes of the
+scaled vectors. Both fits are distributed aggregations whose results are
+bounded by the vector width, not by the row count: the scaler keeps two vectors
+and the axes a width x width covariance. The driver decomposes it with a
+symmetric solver, which takes a fraction of the time of ``PCA``'s general one,
+and stores the axes as a ``PCAModel``, so that projection stays inside the JVM.
 
 Eigenvector signs are arbitrary, so each axis is signed to make its
 largest-magnitude loading positive (ties within 1e-9 go to the lowest
@@ -14,17 +16,23 @@ dimension). The sign is applied by an ``ElementwiseProduct`` stage after
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import PCA, ElementwiseProduct, PCAModel, StandardScaler, StandardScalerModel
-from pyspark.ml.linalg import DenseVector
+from pyspark.ml.feature import ElementwiseProduct, PCAModel, StandardScaler, StandardScalerModel
+from pyspark.ml.linalg import DenseMatrix, DenseVector, MatrixUDT, VectorUDT
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pomona.functions.vectors import array_to_vector, vector_to_array
+from pomona.session import work_dir
 
 SIGN_TIE = 1e-9
 
@@ -140,6 +148,36 @@ class Reduction:
         )
 
 
+def stored_axes(spark: SparkSession, loadings: np.ndarray, ratios: np.ndarray) -> PCAModel:
+    """A ``PCAModel`` with the given axes (width x k), loaded from a folder in Spark's format for it."""
+    path = work_dir(spark, "axes")
+    schema = StructType([StructField("pc", MatrixUDT()), StructField("explainedVariance", VectorUDT())])
+    axes = DenseMatrix(*loadings.shape, loadings.ravel(order="F"))
+    spark.createDataFrame([(axes, DenseVector(ratios))], schema).coalesce(1).write.parquet(f"{path}/data")
+    about = {
+        "class": "org.apache.spark.ml.feature.PCAModel",
+        "timestamp": int(time.time() * 1000),
+        "sparkVersion": spark.version,
+        "uid": f"PCA_{uuid.uuid4().hex[:12]}",
+        "paramMap": {"k": len(ratios)},
+        "defaultParamMap": {},
+    }
+    spark.createDataFrame([(json.dumps(about),)], "value string").coalesce(1).write.text(f"{path}/metadata")
+    return PCAModel.load(path)
+
+
+def principal_axes(scaled: DataFrame, column: str, k: int, constant: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(width x k) axes of standardised vectors, strongest first, and their shares of the variance.
+
+    ``constant`` marks the dimensions without variance.
+    """
+    covariance = Correlation.corr(scaled, column).head()[0].toArray()
+    covariance[constant, :] = covariance[:, constant] = 0.0
+    values, axes = np.linalg.eigh(covariance)
+    values = np.maximum(values[::-1], 0.0)
+    return axes[:, ::-1][:, :k], values[:k] / values.sum()
+
+
 def fit_reduction(df: DataFrame, k: int, features_col: str = "features") -> Reduction:
     """Fit scaler and ``k`` signed principal axes on an array column.
 
@@ -160,13 +198,12 @@ def fit_reduction(df: DataFrame, k: int, features_col: str = "features") -> Redu
         dim = len(scaler.mean)
         if k < 1 or k > dim:
             raise ReductionInputError(f"k={k} must lie in 1..{dim}")
-        if not np.any(scaler.std.toArray() > 0):
+        constant = scaler.std.toArray() == 0
+        if constant.all():
             raise ReductionInputError("every dimension is constant")
-        scaled = scaler.transform(vec)
-        pca = PCA(k=k, inputCol="_scaled", outputCol="_raw_scores").fit(scaled)
-        signs = axis_signs(pca.pc.toArray())
-        ratios = pca.explainedVariance.toArray()
-        return Reduction(scaler=scaler, pca=pca, signs=signs, ratios=ratios, n_rows=n)
+        axes, ratios = principal_axes(scaler.transform(vec), "_scaled", k, constant)
+        pca = stored_axes(df.sparkSession, axes, ratios)
+        return Reduction(scaler=scaler, pca=pca, signs=axis_signs(axes), ratios=ratios, n_rows=n)
     finally:
         if not cached:
             vec.unpersist()

@@ -23,9 +23,9 @@ from pomona.layout import DEFAULT_IMAGE_ROOT, FEATURE_DIM, N_COMPONENTS, TRAININ
 from pomona.operators.backbone import OnnxBackbone, broadcast_model, featurize_images, load_grid_backbone
 from pomona.operators.reduce import fit_reduction
 from pomona.plans.feature_quality import invalid_feature_rows
-from pomona.session import work_dir
+from pomona.session import scratch_dir, work_dir
 from pomona.sources.features import latest_valid_features
-from pomona.sources.store import listed_files
+from pomona.sources.store import list_image_folder, listed_files
 from pomona.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -45,73 +45,83 @@ class ExtractionRun:
     partitions: int
 
 
-def listing_counts(spark: SparkSession, files: DataFrame, root: str, split: str) -> tuple[int, int, int]:
+def listing_counts(spark: SparkSession, listed: DataFrame) -> tuple[int, int, int]:
     """Listed images, classes (null counts as one) and the inference partition count.
 
     Reads metadata only; the partition count gives each inference task about
     :data:`IMAGES_PER_TASK` images and never fewer tasks than the cluster has cores.
     """
-    meta = listed_files(files, root, split)
-    counts = meta.agg(F.count("*").alias("n"), F.count_distinct(F.struct("label")).alias("c")).first()
+    counts = listed.agg(F.count("*").alias("n"), F.count_distinct(F.struct("label")).alias("c")).first()
     partitions = max(spark.sparkContext.defaultParallelism, math.ceil(counts["n"] / IMAGES_PER_TASK))
     return counts["n"], counts["c"], partitions
 
 
 def partition_profile(spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
-    """Images and bytes per inference partition after the rebalance extraction applies."""
+    """Images and bytes per inference partition, dealt as extraction deals them."""
     files = read_table(spark, tables_dir, "image_files")
-    _, _, partitions = listing_counts(spark, files, root, TRAINING)
-    spread = listed_files(files, root, TRAINING).repartition(partitions)
+    _, _, partitions = listing_counts(spark, listed_files(files, root, TRAINING))
+    spread = listed_files(files, root, TRAINING, with_content=True, partitions=partitions)
     return spread.groupBy(F.spark_partition_id().alias("partition")).agg(
         F.count("*").alias("images"), F.sum("length").alias("bytes")
     )
 
 
-def extract_features(
+def write_extraction(
     spark: SparkSession,
-    files: DataFrame,
+    listed: DataFrame,
+    counts: tuple[int, int, int],
     backbone,
     out_dir: str,
-    root: str = DEFAULT_IMAGE_ROOT,
-    split: str = TRAINING,
     features_path: str | None = None,
 ) -> ExtractionRun:
-    """List, featurise and write ``features``, ``quarantine`` and ``report`` under ``out_dir``.
-
-    ``features_path`` puts the feature table elsewhere.
+    """Featurise ``path, label, content`` and write ``features``, ``quarantine`` and ``report`` under ``out_dir``.
 
-    The listing is counted from metadata only (no bytes read) to size the
-    rebalance before inference; the staged inference output is written once
-    and both tables are split from it. The one-row report holds the listed
+    ``features_path`` puts the feature table elsewhere. ``counts`` are those
+    of :func:`listing_counts`, and ``listed`` is already dealt over the
+    partitions. Inference runs once: both tables are split from its staged
+    output, which is deleted afterwards. The one-row report holds the listed
     images, classes, inference partitions, feature rows and quarantined files.
     """
-    images, classes, partitions = listing_counts(spark, files, root, split)
+    images, classes, partitions = counts
     log.info("listed %d images in %d classes; inference over %d partitions", images, classes, partitions)
-    listed = listed_files(files, root, split, with_content=True).repartition(partitions)
-    model = broadcast_model(spark, backbone)
-    staged = featurize_images(listed, model, passthrough=("path", "label"), keep_failures=True)
-    staging = f"{out_dir}/_staging"
-    sinks.write_parquet(staged, staging)
-    done = spark.read.parquet(staging)
-    features_path = sinks.write_features(done.filter(F.col("reason").isNull()), features_path or f"{out_dir}/features")
-    quarantine_path = sinks.write_parquet(
-        done.filter(F.col("reason").isNotNull()).select("path", "label", "reason"), f"{out_dir}/quarantine"
-    )
-    written = done.agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("feature_rows"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
-    )
-    report = written.select(
-        F.lit(images).cast("bigint").alias("images"),
-        F.lit(classes).cast("bigint").alias("classes"),
-        F.lit(partitions).cast("int").alias("partitions"),
-        "feature_rows",
-        "quarantined",
-    )
-    sinks.write_parquet(report, f"{out_dir}/report")
+    staged = featurize_images(listed, broadcast_model(spark, backbone), passthrough=("path", "label"), keep_failures=True)
+    with scratch_dir(spark, "staged_features") as staging:
+        sinks.write_parquet(staged, staging)
+        done = spark.read.parquet(staging)
+        features_path = sinks.write_features(done.filter(F.col("reason").isNull()), features_path or f"{out_dir}/features")
+        quarantine_path = sinks.write_parquet(
+            done.filter(F.col("reason").isNotNull()).select("path", "label", "reason"), f"{out_dir}/quarantine"
+        )
+        written = done.agg(
+            F.count(F.when(F.col("reason").isNull(), 1)).alias("feature_rows"),
+            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
+        )
+        report = written.select(
+            F.lit(images).cast("bigint").alias("images"),
+            F.lit(classes).cast("bigint").alias("classes"),
+            F.lit(partitions).cast("int").alias("partitions"),
+            "feature_rows",
+            "quarantined",
+        )
+        sinks.write_parquet(report, f"{out_dir}/report")
     return ExtractionRun(features_path, quarantine_path, images, classes, partitions)
 
 
+def extract_features(
+    spark: SparkSession,
+    files: DataFrame,
+    backbone,
+    out_dir: str,
+    root: str = DEFAULT_IMAGE_ROOT,
+    split: str = TRAINING,
+    features_path: str | None = None,
+) -> ExtractionRun:
+    """Featurise the listed images of a table of file versions; see :func:`write_extraction`."""
+    counts = listing_counts(spark, listed_files(files, root, split))
+    listed = listed_files(files, root, split, with_content=True, partitions=counts[2])
+    return write_extraction(spark, listed, counts, backbone, out_dir, features_path)
+
+
 def extract_image_features(spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
     """Feature table of the listed training images: ``path, label, features``."""
     run = extract_features(
@@ -220,6 +230,33 @@ def export_components_csv(spark: SparkSession, tables_dir: str, k: int = N_COMPO
     return sinks.read_csv_export(spark, path, k)
 
 
+SUMMARY = (
+    "images bigint, classes bigint, original_dim int, pca_dim int, variance_pct double, "
+    "features_path string, reduced_path string, csv_path string"
+)
+
+
+def components_from_features(
+    spark: SparkSession,
+    extraction: ExtractionRun,
+    out_dir: str,
+    k: int = N_COMPONENTS,
+    reduced_path: str | None = None,
+    csv_path: str | None = None,
+) -> DataFrame:
+    """Reduce a written feature table, export the scores and return the one-row summary of the run."""
+    stored = spark.read.parquet(extraction.features_path)
+    features = stored.withColumn("extracted_at", F.current_timestamp()).withColumn("model_tag", F.lit("run"))
+    dim = stored.select(F.size("features")).first()
+    reduction = reduce_features(spark, features, f"{out_dir}/reduce", k, dim[0] if dim else FEATURE_DIM, reduced_path)
+    csv_path = export_csv(spark, reduction.reduced_path, csv_path or f"{out_dir}/csv", k)
+    row = (
+        reduction.images, extraction.classes, reduction.dim, reduction.k, reduction.variance_pct,
+        extraction.features_path, reduction.reduced_path, csv_path,
+    )
+    return spark.createDataFrame([row], SUMMARY)
+
+
 def image_tree_to_components(
     spark: SparkSession,
     tables_dir: str,
@@ -243,24 +280,31 @@ def image_tree_to_components(
         root,
         features_path=features_path,
     )
-    stored = spark.read.parquet(extraction.features_path)
-    features = stored.withColumn("extracted_at", F.current_timestamp()).withColumn("model_tag", F.lit("run"))
-    reduction = reduce_features(spark, features, f"{out}/reduce", k, reduced_path=reduced_path)
-    csv_path = export_csv(spark, reduction.reduced_path, csv_path or f"{out}/csv", k)
-    row = [
-        (
-            reduction.images,
-            extraction.classes,
-            reduction.dim,
-            reduction.k,
-            reduction.variance_pct,
-            extraction.features_path,
-            reduction.reduced_path,
-            csv_path,
-        )
-    ]
-    return spark.createDataFrame(
-        row,
-        "images bigint, classes bigint, original_dim int, pca_dim int, variance_pct double, "
-        "features_path string, reduced_path string, csv_path string",
-    )
+    return components_from_features(spark, extraction, out, k, reduced_path, csv_path)
+
+
+def image_folder_to_components(
+    spark: SparkSession,
+    images_dir: str,
+    backbone,
+    features_path: str,
+    reduced_path: str,
+    csv_path: str,
+    split: str = TRAINING,
+    k: int = N_COMPONENTS,
+) -> DataFrame:
+    """The whole flow from a folder of images to feature table, reduced table and CSV; returns the summary.
+
+    Reads the ``.jpg`` files below ``images_dir/split``, each in the folder of
+    its class. Paths in the tables start below ``images_dir``. The three
+    outputs replace what is at their locations and have a row per image that
+    decodes; the others are listed in a quarantine table beside the features,
+    at ``features_path`` with ``_quarantine`` added.
+    """
+    counts = listing_counts(spark, list_image_folder(spark, images_dir, split))
+    listed = list_image_folder(spark, images_dir, split).repartition(counts[2])
+    with scratch_dir(spark, "image_folder") as out:
+        extraction = write_extraction(spark, listed, counts, backbone, out, features_path)
+        quarantined = spark.read.parquet(extraction.quarantine_path)
+        sinks.write_parquet(quarantined, f"{features_path.rstrip('/')}_quarantine")
+        return components_from_features(spark, extraction, out, k, reduced_path, csv_path)

@@ -37,6 +37,17 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+@contextlib.contextmanager
+def scratch_dir(spark: SparkSession, *parts: str):
+    """A new folder below the shared root that is deleted, with all it holds, at the end of the block."""
+    path = work_dir(spark, *parts)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextlib.contextmanager
 def scoped_conf(spark: SparkSession, **settings: str):
     """Set SQL settings for the duration of a block and restore them afterwards.

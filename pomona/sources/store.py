@@ -14,6 +14,9 @@ they reach the Parquet scan as pushed filters; rules on the current version
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +51,28 @@ def scan_binary_files(spark: SparkSession, root: str, glob: str | None = None) -
     )
 
 
+def without_scheme(location: str | Column) -> str | Column:
+    """A location without its leading ``scheme:`` or ``scheme://authority``."""
+    pattern = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    return re.sub(pattern, "", location) if isinstance(location, str) else F.regexp_replace(location, pattern, "")
+
+
+def list_image_folder(spark: SparkSession, folder: str, split: str = TRAINING, glob: str = IMAGE_GLOB) -> DataFrame:
+    """The non-empty image files below ``folder/split``: ``path, label, length, content``.
+
+    ``path`` starts below ``folder``, so that results don't depend on where
+    the folder is. Files are read by Spark where they lie; ``content`` only if
+    it is used. Names and folders that start with '_' or '.' are skipped.
+    """
+    base = without_scheme(folder.rstrip("/"))
+    if not base.startswith("/"):
+        raise ValueError(f"the image folder needs an absolute location, not {folder!r}")
+    files = scan_binary_files(spark, f"{folder.rstrip('/')}/{split}", glob)
+    relative = F.substring(without_scheme(F.col("path")), len(base) + 2, 1 << 30)
+    files = files.withColumn("path", relative).filter((F.col("length") > 0) & ~has_hidden_segment(F.col("path")))
+    return files.select("path", parent_segment(F.col("path")).alias("label"), "length", "content")
+
+
 def under_root(root: str = DEFAULT_IMAGE_ROOT) -> Column:
     """The path lies below the root and no segment below it is hidden."""
     rel = relative_to(F.col("path"), root)
@@ -59,22 +84,46 @@ def under_split(root: str, split: str) -> Column:
     return F.col("path").startswith(f"{root.rstrip('/')}/{split}/")
 
 
-def current_versions(files: DataFrame, payload: tuple[str, ...] = ("length",)) -> DataFrame:
+def _row_places(files: DataFrame) -> DataFrame | None:
+    """Add the data file and row number of each row; None for rows that don't come straight from files."""
+    try:
+        return files.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return None
+
+
+def current_versions(
+    files: DataFrame, payload: tuple[str, ...] = ("length",), partitions: int | None = None
+) -> DataFrame:
     """The latest version of each path (exact repeats once; equal times: larger length).
 
     ``payload`` names the columns carried from the chosen version besides
     ``modification_time``. One aggregation keyed by path; its partial step runs
     before the shuffle, so a path uploaded many times costs one row per map
     task, not one per upload.
+
+    The bytes of stored files take no part in it: versions are chosen by their
+    place in the table, and ``content`` is read only for those. With
+    ``partitions``, the result is dealt evenly over that many tasks, which is
+    then the only time that the bytes move.
     """
     payload = tuple(dict.fromkeys(("length", *payload)))
+    placed = _row_places(files) if "content" in payload else None
+    if placed is not None:
+        place = F.struct("_file", "_row")
+        chosen = placed.groupBy("path").agg(F.max_by(place, F.struct("modification_time", "length", place)).alias("_p"))
+        chosen = chosen.select("_p._file", "_p._row")
+        if partitions:
+            placed, chosen = (side.repartition(partitions, "_file", "_row") for side in (placed, chosen))
+        return placed.join(chosen, ["_file", "_row"]).select("path", "modification_time", *payload)
     picked = files.groupBy("path").agg(
         F.max_by(
             F.struct(*payload, "modification_time"),
             F.struct("modification_time", "length"),
         ).alias("_v")
     )
-    return picked.select("path", "_v.modification_time", *[f"_v.{c}" for c in payload])
+    picked = picked.select("path", "_v.modification_time", *[f"_v.{c}" for c in payload])
+    return picked.repartition(partitions) if partitions else picked
 
 
 def with_content_md5(files: DataFrame) -> DataFrame:
@@ -104,15 +153,17 @@ def listed_files(
     glob: str = IMAGE_GLOB,
     with_content: bool = False,
     payload: tuple[str, ...] = ("length",),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Files an image listing returns: scanned files below a split matching the glob.
 
     ``split=None`` keeps every split. Adds ``label`` (the folder holding the file).
+    ``partitions`` deals the files evenly over that many tasks.
     """
     rule = under_root(root) & matches_glob(file_name(F.col("path")), glob)
     if split is not None:
         rule = rule & under_split(root, split)
-    cur = current_versions(files.filter(rule), _payload(with_content, payload))
+    cur = current_versions(files.filter(rule), _payload(with_content, payload), partitions)
     return cur.filter(F.col("length") > 0).withColumn("label", parent_segment(F.col("path")))
 
 

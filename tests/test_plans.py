@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pomona.operators.backbone import broadcast_model, featurize_images, load_grid_backbone
 from pomona.operators.reduce import fit_reduction
 from pomona.plans import inventory
+from pomona.session import scoped_conf
 from pomona.sources.features import latest_valid_features
 from pomona.sources.store import listed_files
 from tests.conftest import data_dir
@@ -65,3 +66,17 @@ def test_reconciliation_joins_on_the_aggregation_partitioning(spark):
     df = inventory.listing_reconciliation(spark, data_dir("sf0.01"))
     executed = _plan(df)
     assert executed.count("Exchange hashpartitioning") <= 2
+
+
+def test_image_bytes_move_once_at_most(spark):
+    files = spark.read.parquet(os.path.join(data_dir("sf0.01"), "image_files.parquet"))
+
+    def moves(df) -> int:
+        details = df._jdf.queryExecution().explainString(df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        return sum("Exchange" in part.split("\n")[0] and "content#" in part for part in details.split("\n\n"))
+
+    assert moves(listed_files(files, with_content=True)) == 0
+    assert moves(listed_files(files, with_content=True, partitions=7)) == 1
+    with scoped_conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert moves(listed_files(files, with_content=True)) == 1
+        assert moves(listed_files(files, with_content=True, partitions=7)) == 1
