@@ -84,12 +84,25 @@ def under_split(root: str, split: str) -> Column:
     return F.col("path").startswith(f"{root.rstrip('/')}/{split}/")
 
 
-def _row_places(files: DataFrame) -> DataFrame | None:
-    """Add the data file and row number of each row; None for rows that don't come straight from files."""
+def newest_stored_rows(
+    rows: DataFrame, key: str, order: tuple[str, ...], partitions: int | None = None
+) -> DataFrame | None:
+    """Of each ``key`` the whole row that is last by ``order``; None for rows that don't come straight from files.
+
+    Rows are chosen by their place in the table, so that large columns take no
+    part in it and are read only for the chosen rows. With ``partitions``, the
+    result is dealt evenly over that many tasks, which is then the only time
+    that large columns move.
+    """
     try:
-        return files.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     except AnalysisException:
         return None
+    place = F.struct("_file", "_row")
+    chosen = placed.groupBy(key).agg(F.max_by(place, F.struct(*order, place)).alias("_p")).select("_p._file", "_p._row")
+    if partitions:
+        placed, chosen = (side.repartition(partitions, "_file", "_row") for side in (placed, chosen))
+    return placed.join(chosen, ["_file", "_row"]).drop("_file", "_row")
 
 
 def current_versions(
@@ -102,20 +115,14 @@ def current_versions(
     before the shuffle, so a path uploaded many times costs one row per map
     task, not one per upload.
 
-    The bytes of stored files take no part in it: versions are chosen by their
-    place in the table, and ``content`` is read only for those. With
-    ``partitions``, the result is dealt evenly over that many tasks, which is
-    then the only time that the bytes move.
+    The bytes of stored files take no part in it; see :func:`newest_stored_rows`,
+    also for ``partitions``.
     """
     payload = tuple(dict.fromkeys(("length", *payload)))
-    placed = _row_places(files) if "content" in payload else None
-    if placed is not None:
-        place = F.struct("_file", "_row")
-        chosen = placed.groupBy("path").agg(F.max_by(place, F.struct("modification_time", "length", place)).alias("_p"))
-        chosen = chosen.select("_p._file", "_p._row")
-        if partitions:
-            placed, chosen = (side.repartition(partitions, "_file", "_row") for side in (placed, chosen))
-        return placed.join(chosen, ["_file", "_row"]).select("path", "modification_time", *payload)
+    if "content" in payload:
+        newest = newest_stored_rows(files, "path", ("modification_time", "length"), partitions)
+        if newest is not None:
+            return newest.select("path", "modification_time", *payload)
     picked = files.groupBy("path").agg(
         F.max_by(
             F.struct(*payload, "modification_time"),
