@@ -10,12 +10,17 @@ A queue's total after ``k`` windows is ``k`` quanta, rounded down or up by
 that rule, so any task can work out the deficits at any window without
 replaying the windows before it. Sources whose quantum is less than one token
 share a queue, which bounds the number of queues by the window's length.
+
+Documents in a given order, such as a curriculum, are packed in stretches of
+that order. Each has the mixture of its own documents, and the window in which
+a stretch ends is filled by the next one.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,45 +33,54 @@ from pomona.llm.tokens import share_tokenizer, task_encoder
 WINDOW_TOKENS = 2048
 END_ID = 1
 SLICE_ROWS = 1000
+#: Stretches into which documents in a given order are divided.
+STRETCHES = 64
 
 
 class Allocation:
-    """How many tokens each queue has given after any number of windows."""
+    """How many tokens each queue has given after any number of windows.
+
+    ``start`` tokens were packed before; they may fill a part of the first window.
+    """
 
-    def __init__(self, totals: list[int], window: int):
+    def __init__(self, totals: list[int], window: int, start: int = 0):
         self.window = window
         self.total = sum(totals)
-        self.windows = -(-self.total // window)
+        self.first, self.filled = divmod(start, window)
+        self.windows = -(-(self.filled + self.total) // window)
         # Python integers where products could pass 64 bits.
-        kind = np.int64 if self.windows * window * max(totals, default=1) < 1 << 62 else object
+        kind = np.int64 if (self.windows + 1) * window * max(totals, default=1) < 1 << 62 else object
         self.totals = np.array(totals, kind)
         self.kind = kind
 
     def served(self, windows: np.ndarray) -> np.ndarray:
         """Tokens given by each queue (columns) before each of ``windows`` (rows)."""
-        k = np.minimum(windows, self.windows).astype(self.kind)
-        demand = k[:, None] * self.window * self.totals[None, :]
+        given = np.clip(windows * self.window - self.filled, 0, self.total).astype(self.kind)
+        demand = given[:, None] * self.totals[None, :]
         whole, deficit = demand // self.total, demand % self.total
-        spare = k * self.window - whole.sum(axis=1)
+        spare = given - whole.sum(axis=1)
         order = np.argsort(-deficit, axis=1, kind="stable")
         place = np.empty(order.shape, np.int64)
         np.put_along_axis(place, order, np.broadcast_to(np.arange(order.shape[1]), order.shape), axis=1)
-        served = whole + (place < spare[:, None])
-        return np.where((k == self.windows)[:, None], self.totals[None, :], served).astype(np.int64)
+        return (whole + (place < spare[:, None])).astype(np.int64)
 
     def pieces(self, queue: int, start: int, length: int) -> Iterator[tuple[int, int, int]]:
         """(sequence, offset in it, length) of the pieces of a run of a queue's tokens, in order."""
         step = max(1, (1 << 20) // len(self.totals))
-        window = max(0, start * self.total // (int(self.totals[queue]) * self.window) - 1)
+        own = int(self.totals[queue])
+        near = lambda tokens: (tokens * self.total // own + self.filled) // self.window
+        window = max(0, near(start) - 1)
         end = start + length
         while start < end:
-            last = min(self.windows, window + step, end * self.total // (int(self.totals[queue]) * self.window) + 2)
+            last = min(self.windows, window + step, near(end) + 2)
             served = self.served(np.arange(window, last + 1))
             taken = np.diff(served, axis=0)
             before = taken[:, :queue].sum(axis=1)
+            if window == 0:
+                before[0] += self.filled
             first, after = served[:-1, queue], served[1:, queue]
             cuts = np.flatnonzero((after > start) & (first < end))
-            columns = (window + cuts, before[cuts] - first[cuts], after[cuts])
+            columns = (self.first + window + cuts, before[cuts] - first[cuts], after[cuts])
             for sequence, shift, last_token in zip(*(column.tolist() for column in columns)):
                 cut = min(end, last_token)
                 yield sequence, shift + start, cut - start
@@ -110,25 +124,35 @@ def _tokenised(docs: DataFrame, id_col: str, text_col: str, source_col: str, tok
     return stored(slim.mapInArrow(encode, schema), "document-tokens")
 
 
-def _queues(tokens: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
-    """Each part's first place in its queue by source, and the queues' totals."""
+def _queues(tokens: DataFrame, window: int, stretches: int) -> tuple[DataFrame, dict[int, Allocation]]:
+    """Each part's first place in its queue by source and stretch, and how each stretch is dealt out."""
     sums = tokens.groupBy("source", "part").agg(F.sum("tokens").alias("tokens"))
-    sources = sums.groupBy("source").agg(F.sum("tokens").alias("own")).withColumn("total", F.sum("own").over(Window.partitionBy()))
-    # The smallest sources share a queue until it has a quantum of one token. These windows run over one row per source.
-    smaller = F.sum("own").over(Window.orderBy("own", "source").rowsBetween(Window.unboundedPreceding, -1))
+    # These windows run over one row per part and source.
+    so_far = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = sums.groupBy("part").agg(F.sum("tokens").alias("all")).withColumn("before", F.coalesce(F.sum("all").over(so_far), F.lit(0)))
+    share = F.col("before") / F.sum("all").over(Window.partitionBy())
+    sums = sums.join(parts.select("part", F.floor(share * stretches).cast("int").alias("stretch")), "part")
+    sources = sums.groupBy("stretch", "source").agg(F.sum("tokens").alias("own"))
+    sources = sources.withColumn("total", F.sum("own").over(Window.partitionBy("stretch")))
+    # The smallest sources share a queue until it has a quantum of one token.
+    smaller = F.sum("own").over(Window.partitionBy("stretch").orderBy("own", "source").rowsBetween(Window.unboundedPreceding, -1))
     shares = F.least(F.col("own"), F.coalesce(smaller, F.lit(0))) * window < F.col("total")
-    sources = sources.select("source", F.when(shares, "").otherwise(F.col("source")).alias("name"))
-    earlier = Window.partitionBy("name").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
+    sources = sources.select("stretch", "source", F.when(shares, "").otherwise(F.col("source")).alias("name"))
+    earlier = Window.partitionBy("stretch", "name").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
     places = stored(
-        sums.join(sources, "source").select(
-            "source", "part", "name", "tokens", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first")
+        sums.join(sources, ["stretch", "source"]).select(
+            "stretch", "source", "part", "tokens", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first"),
+            (F.dense_rank().over(Window.partitionBy("stretch").orderBy("name")) - 1).alias("queue"),
         ),
         "queue-places",
     )
-    # One row per queue: at most one for each token of a window, and one for the small sources.
-    totals = places.groupBy("name").agg(F.sum("tokens").alias("tokens")).orderBy("name").collect()
-    numbers = F.array_position(F.array(*(F.lit(r.name) for r in totals)), F.col("name")) if totals else F.lit(0)
-    return places.select("source", "part", (numbers - 1).cast("int").alias("queue"), "first"), [r.tokens for r in totals]
+    # One row per stretch and queue: at most one queue for each token of a window, and one for the small sources.
+    totals = places.groupBy("stretch", "queue").agg(F.sum("tokens").alias("tokens")).orderBy("stretch", "queue").collect()
+    dealt, start = {}, 0
+    for stretch, group in groupby(totals, key=lambda r: r.stretch):
+        dealt[stretch] = Allocation([r.tokens for r in group], window, start)
+        start += dealt[stretch].total
+    return places.select("stretch", "source", "part", "queue", "first"), dealt
 
 
 def packed(
@@ -151,12 +175,12 @@ def packed(
     ``with_ids`` is false, the token ``ids`` themselves. All sequences but the
     last are full. Repeated rows are packed as often as they occur; documents
     without a source form a source of their own. With ``in_file_order``,
-    ``docs`` is read from files, and each source's documents are packed in the
-    order in which they were written.
+    ``docs`` is read from files, and documents are packed in the order in which
+    they were written: each source's exactly, and the mixture of sources in
+    :data:`STRETCHES` steps.
     """
     tokens = _tokenised(docs, id_col, text_col, source_col, tokenizer, end_id, in_file_order)
-    places, totals = _queues(tokens, window)
-    shares = Allocation(totals, window)
+    places, dealt = _queues(tokens, window, STRETCHES if in_file_order else 1)
     names = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +190,7 @@ def packed(
                 for row in batch.slice(at, SLICE_ROWS).to_pylist():
                     size, start = row["tokens"], 0
                     ids = np.frombuffer(row["ids"], f"<u{len(row['ids']) // size}").astype("<u4")
-                    for sequence, offset, length in shares.pieces(row["queue"], row["first"] + row["start"], size):
+                    for sequence, offset, length in dealt[row["stretch"]].pieces(row["queue"], row["first"] + row["start"], size):
                         part = ids[start : start + length]
                         values = (row["id"], start, length, size, sequence, offset, zlib.crc32(part), part)
                         for column, value in zip(columns, values):
@@ -176,5 +200,5 @@ def packed(
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     schema = ", ".join(f"{name} {'array<int>' if name == 'ids' else 'long'}" for name in names)
-    placed = tokens.join(places, ["source", "part"]).select("id", "start", "tokens", "ids", "queue", "first")
+    placed = tokens.join(places, ["source", "part"]).select("id", "start", "tokens", "ids", "stretch", "queue", "first")
     return placed.mapInArrow(cut, schema).withColumnRenamed("id", id_col)

@@ -218,13 +218,26 @@ def test_mixture_meets_its_targets_and_reruns_agree(spark, nothing):
         open_names -= over
     for name in names:
         assert targets[name] == pytest.approx(expected[name])
-        assert abs(taken[name] - targets[name]) <= 40
+        assert abs(taken[name] - targets[name]) <= 1
     mixed = mixing.mixed(docs)
     assert mixed.columns == docs.columns
-    assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: r.taken // r.size for r in found if r.taken})
+    words = Counter()
+    for r in mixed.collect():
+        words[r.doc_id] += len(_words(r.text))
+        assert rows[r.doc_id][1].startswith(r.text)
+    assert words == Counter({r.doc_id: r.taken for r in found if r.taken})
     assert mixing.mixed(nothing).count() == mixing.mixture_report(nothing).count() == 0
 
 
+def test_the_report_moves_no_texts(spark, docs):
+    path = work_dir(spark, "test-documents")
+    docs.write.parquet(path)
+    report = mixing.mixture_report(spark.read.parquet(path))
+    plan = report._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moves = [part for part in plan.split("\n\n") if "Exchange" in part.split("\n")[0]]
+    assert moves and not any("text#" in part for part in moves)
+
+
 def test_early_sources_come_early(spark):
     rows = [(k, _sentence(k, 50), f"s{k % 3}") for k in range(900)]
     order = [r.source for r in mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()]
@@ -240,11 +253,17 @@ def test_the_pipeline_packs_each_source_in_training_order(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.openCostInBytes": "0", "spark.sql.files.maxPartitionBytes": "20000",
     }
     with scoped_conf(spark, **several_files):
-        found = corpus_pipeline.run(spark, folder).select("doc_id", "start", "sequence_id", "offset").collect()
+        found = corpus_pipeline.run(spark, folder).select("doc_id", "start", "length", "sequence_id", "offset").collect()
         docs = read_table(spark, folder, "documents")
         for _, stage in corpus_pipeline.STAGES[:3]:
             docs = stage(spark, docs, folder)
-        plan = mixing.planned(docs).select("doc.doc_id", F.explode("positions").alias("position")).orderBy("position").collect()
+        plan = mixing.mixed(docs).select("doc_id").collect()
+    # The third source's weight rises from nothing, which packing keeps.
+    tokens, last = Counter(), max(r.sequence_id for r in found)
+    for r in found:
+        if r.doc_id % 3 == 2:
+            tokens[r.sequence_id * 10 // (last + 1)] += r.length
+    assert 3 * tokens[0] < tokens[9]
     for source in range(3):
         starts = sorted((r.sequence_id, r.offset, r.doc_id) for r in found if r.start == 0 and r.doc_id % 3 == source)
         assert len(starts) > 100 and [doc for *_, doc in starts] == [r.doc_id for r in plan if r.doc_id % 3 == source]
