@@ -56,22 +56,48 @@ BOILERPLATE_NAME = re.compile(
     r"signup|login|comments?|commentlist|respond|disqus\w*|reply|replies|share|sharing|social|related|recommended|pagination|pager|"
     r"complementary|contentinfo|search)(?:[_-]?0)?"
 )
+#: Words that name furniture also beside words for its place or parts, as in "top-nav" or "ad-slot".
+FURNITURE_WORD = re.compile(
+    r"ads?|advert\w*|banners?|sponsor\w*|promo\w*|sidebar|menus?|nav|navbar|navigation|breadcrumbs?|footer|cookies?|consent|notices?|popup|modal|"
+    r"newsletter|subscribe|subscription|share|sharing|social|related|recommended|teasers?|comments?|commentlist|replies|respond|disqus\w*"
+)
+PLACE_WORDS = set(
+    "0 area article articles bar block bottom box button buttons card cards container footer group inner item items left link links list "
+    "main message page panel post posts primary reader right secondary section side site slot stories sub thread top unit user widget wrapper".split()
+)
+#: What readers write can be longer than the article.
+COMMENT_WORD = re.compile(r"comments?|commentlist|replies|respond|disqus\w*")
 #: Headers of an article hold its title.
 HEADER_NAMES = {"header", "page-header"}
-#: An element with more than this share of a page's text outside links is never furniture.
+#: An element with more than this share of a page's text outside links and comments is no furniture, unless it holds comments.
 MOST_TEXT = 0.5
 
 
+@lru_cache(maxsize=1 << 14)
+def _furniture_words(name: str) -> tuple[str, ...]:
+    """The words for furniture in a class name or id that has only these and words for places and parts."""
+    words = [w for w in re.split("[-_]+", name.removeprefix("#")) if w]
+    found = tuple(w for w in words if FURNITURE_WORD.fullmatch(w))
+    return found if all(w in found or w in PLACE_WORDS for w in words) else ()
+
+
+def holds_comments(name: str) -> bool:
+    """Whether an element's class names or id say that it holds what readers wrote."""
+    tag, *names = name.split(".")
+    return tag not in ("html", "body", "main") and any(COMMENT_WORD.fullmatch(w) for n in names for w in _furniture_words(n))
+
+
 def is_boilerplate(name: str, in_article: bool) -> bool:
     """Whether an element's tag, class names or id mark it as page furniture; ids in articles and of headings name sections."""
     tag, *names = name.split(".")
     if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article):
         return True
-    if tag in ("html", "body", *ARTICLE_TAGS):
+    if tag in ("html", "body", "main"):
         return False
     if in_article or HEADING.match(f"/{tag}"):
         names = [n for n in names if n[:1] != "#" and n not in HEADER_NAMES]
-    return any(BOILERPLATE_NAME.fullmatch(n.removeprefix("#")) for n in names)
+    # Teasers are often articles of their own, whose other names say little.
+    return any(_furniture_words(n) or (tag != "article" and BOILERPLATE_NAME.fullmatch(n.removeprefix("#"))) for n in names)
 
 
 def read_content(source: str) -> Element:
@@ -79,7 +105,7 @@ def read_content(source: str) -> Element:
 
     What holds the content stays, whatever its names: an element with most of
     the page's text, with a ``main`` element, or with an ``article`` that isn't
-    part of another one, as comments are.
+    part of another one. Comments go, however long they are.
     """
     page = read_page(source)
     held: dict[int, tuple[int, set]] = {}
@@ -91,6 +117,8 @@ def read_content(source: str) -> Element:
                 chars += len(child.text) - child.link_chars
             else:
                 own, inner = weigh(child)
+                if holds_comments(child.name) and "main" not in inner:
+                    continue
                 chars += own
                 tags |= inner | ({child.name.split(".")[0]} & ARTICLE_TAGS)
         held[id(element)] = chars, tags
@@ -98,6 +126,8 @@ def read_content(source: str) -> Element:
 
     def is_furniture(element: Element, around: frozenset) -> bool:
         chars, tags = held[id(element)]
+        if holds_comments(element.name):
+            return "main" not in tags
         if chars > MOST_TEXT * total or "main" in tags or ("article" in tags and "article" not in around):
             return False
         return is_boilerplate(element.name, bool(around))

@@ -103,6 +103,37 @@ def test_elements_that_hold_the_content_stay(source):
     assert wrappers.main_text(source) == "Story"
 
 
+COMMENTS = "".join(f"<p>Reader {k} has a lot more to say than the author</p>" for k in range(9))
+
+
+@pytest.mark.parametrize("source", [
+    "<main><p>Story</p><div class='comments'>{}</div></main>",
+    "<article><p>Story</p><section id='comments'>{}</section></article>",
+    "<div><div class='text'><p>Story</p></div><div class='comment-list'><article class='comment'>{}</article></div></div>",
+    "<div class='text'><p>Story</p></div><ol class='user-comments'><li>{}</ol>",
+])
+def test_comments_go_even_if_they_are_longer(source):
+    assert wrappers.main_text(source.format(COMMENTS)) == "Story"
+
+
+@pytest.mark.parametrize("name", ["cookie-banner", "top-nav", "ad-slot", "related_posts", "ad-slot-12", "newsletter-box"])
+def test_furniture_with_composed_names_goes(name):
+    assert wrappers.main_text(f"<div class='{name}'><p>Other</p></div><div><p>A story of some length</p></div>") == "A story of some length"
+
+
+def test_a_teaser_does_not_replace_the_article():
+    source = "<div class='text'><h1>Title</h1><p>A story of some length</p></div><article class='teaser'><p>Read on</p></article>"
+    assert wrappers.main_text(source) == "Title\nA story of some length"
+
+
+def test_templates_decide_where_names_say_nothing(spark):
+    page = "<div class='a'><p>Story {0} is told here</p></div><div class='b'><p>Printed on recycled paper</p></div>"
+    rows = [(k, f"http://plain.example/{k}", page.format(k)) for k in range(9)]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text == f"Story {r.page_id} is told here" for r in found)
+    assert wrappers.main_text(rows[0][2]) == "Story 0 is told here\nPrinted on recycled paper"
+
+
 def test_sections_of_an_article_stay_and_its_furniture_goes():
     source = (
         "<article><div class='header'><h1>Title</h1></div><p>A first part that is long enough</p><section id='social-impact'><p>Impact</p></section>"
