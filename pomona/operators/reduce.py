@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import StorageLevel
@@ -35,6 +35,8 @@ from pomona.functions.vectors import array_to_vector, vector_to_array
 from pomona.session import work_dir
 
 SIGN_TIE = 1e-9
+# An axis below this share of the strongest one's variance holds rounding noise only.
+FLAT_AXIS = 1e-9
 
 
 class ReductionInputError(ValueError):
@@ -105,6 +107,16 @@ class Reduction:
             out = out.withColumn("scaled", vector_to_array(F.col("_scaled")))
         return out.drop(self.input_col, "_scaled", "_raw_scores", "_scores")
 
+    def without_flat_axes(self) -> Reduction:
+        """The same reduction, with scores of 0 on axes along which the fitted rows don't vary."""
+        return replace(self, signs=np.where(self.ratios < FLAT_AXIS * self.ratios[0], 0.0, self.signs))
+
+    def turned(self, rotation: np.ndarray) -> Reduction:
+        """A reduction whose scores are this one's times an orthogonal k x k matrix."""
+        ratios = self.ratios @ rotation**2
+        axes = stored_axes(SparkSession.active(), self.loadings @ rotation, ratios)
+        return replace(self, pca=axes, signs=np.ones(self.k), ratios=ratios)
+
     def save(self, path: str) -> None:
         """Store the fitted models below ``path``, for :meth:`load`."""
         self.scaler.save(f"{path}/scaler")

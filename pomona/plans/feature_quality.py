@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pomona.functions.paths import file_name, matches_glob
 from pomona.functions.vectors import all_finite, dot, is_valid_vector, squared_norm
-from pomona.layout import DEFAULT_IMAGE_ROOT, FEATURE_DIM, NEW_MODEL_TAG, OLD_MODEL_TAG
-from pomona.plans.store_sql import SCANNED_FILES, VALID_VECTOR
+from pomona.layout import DEFAULT_IMAGE_ROOT, FEATURE_DIM, IMAGE_GLOB, NEW_MODEL_TAG, OLD_MODEL_TAG, TEST, TRAINING
+from pomona.plans.store_sql import ROOT, SCANNED_FILES, VALID_VECTOR, VISIBLE
 from pomona.session import work_dir
-from pomona.sources.features import FEATURE_COLUMNS, row_digest, row_hash
-from pomona.sources.store import scanned_files
+from pomona.sources.features import FEATURE_COLUMNS, row_digest, row_hash, valid_rows
+from pomona.sources.store import scanned_files, under_root, under_split
 from pomona.sources.tables import read_table
 
 
@@ -73,6 +74,53 @@ def utc_date(ts: F.Column) -> F.Column:
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
+def extraction_backlog_by_day(spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
+    """How many stored images had a current vector at the end of each UTC day, and how many still waited.
+
+    An image waits from the day of an upload until the day of the first valid
+    vector that is at least as new. Uploads and vectors are first reduced to
+    one row per image and day, so that an image with very many of them takes
+    no more than one row a day. Each such row then changes the daily totals.
+    Emptied images don't count.
+    """
+    split = F.lit(False)
+    for name in (TRAINING, TEST):
+        split |= under_split(root, name)
+    is_image = under_root(root) & split & matches_glob(file_name(F.col("path")), IMAGE_GLOB)
+    version = F.struct(F.col("modification_time").alias("time"), F.col("length").alias("length"))
+    uploads = read_table(spark, tables_dir, "image_files").filter(is_image & F.col("modification_time").isNotNull())
+    uploads = uploads.select("path", utc_date(F.col("modification_time")).alias("day"), version.alias("version"))
+    vectors = valid_rows(_features(spark, tables_dir).filter(is_image & F.col("extracted_at").isNotNull()))
+    vectors = vectors.select("path", utc_date(F.col("extracted_at")).alias("day"), "extracted_at")
+    daily = uploads.unionByName(vectors, allowMissingColumns=True).groupBy("path", "day")
+    daily = daily.agg(F.max("version").alias("version"), F.max("extracted_at").alias("extracted_at"))
+
+    whole = Window.partitionBy("path")
+    later = whole.orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    next_day = lambda column: F.min(F.when(F.col(column).isNotNull(), F.col("day"))).over(later)
+    states = daily.select(
+        "day",
+        "version",
+        F.count("version").over(whole).alias("uploads"),
+        next_day("version").alias("replaced"),
+        F.when(F.col("extracted_at") >= F.col("version.time"), F.col("day")).otherwise(next_day("extracted_at")).alias("done"),
+    ).filter("uploads > 0")
+    counted = F.col("version.length") > 0
+    done = counted & (F.col("done") < F.coalesce("replaced", F.date_add("done", 1)))
+    change = lambda day, images, finished: F.struct(day.alias("day"), F.lit(images).alias("images"), F.lit(finished).alias("done"))
+    changes = F.array(
+        change(F.col("day"), 0, 0),
+        F.when(counted, change(F.col("day"), 1, 0)),
+        F.when(counted & F.col("replaced").isNotNull(), change(F.col("replaced"), -1, 0)),
+        F.when(done, change(F.col("done"), 0, 1)),
+        F.when(done & F.col("replaced").isNotNull(), change(F.col("replaced"), 0, -1)),
+    )
+    by_day = states.select(F.inline(F.array_compact(changes))).groupBy("day").agg(F.sum("images").alias("images"), F.sum("done").alias("done"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = by_day.select("day", F.sum("images").over(so_far).alias("images"), F.sum("done").over(so_far).alias("done"))
+    return totals.withColumn("backlog", F.col("images") - F.col("done"))
+
+
 def feature_drift_by_week(spark: SparkSession, tables_dir: str, dim: int = FEATURE_DIM) -> DataFrame:
     """Weekly rows, mean vector length and zero share per backbone version.
 
@@ -208,3 +256,25 @@ FROM pairs"""
 ORPHAN_FEATURE_ROWS_SQL = f"""WITH {SCANNED_FILES}
 SELECT path, count(*) AS rows, timezone('UTC', max(extracted_at)) AS latest_extracted_at
 FROM image_features WHERE path NOT IN (SELECT path FROM scanned_files) GROUP BY path"""
+
+EXTRACTION_BACKLOG_BY_DAY_SQL = f"""WITH versions AS (
+  SELECT path, modification_time AS time, length FROM image_files
+  WHERE {VISIBLE} AND ends_with(path, '.jpg') AND (starts_with(path, '{ROOT}/Training/') OR starts_with(path, '{ROOT}/Test/'))
+),
+vectors AS (
+  SELECT path, extracted_at AS time FROM image_features WHERE {VALID_VECTOR} AND path IN (SELECT path FROM versions)
+),
+days AS (
+  SELECT timezone('UTC', time)::DATE AS day FROM versions UNION SELECT timezone('UTC', time)::DATE FROM vectors
+),
+current AS (
+  SELECT day, path, max(row(time, length)) AS version
+  FROM days JOIN versions ON timezone('UTC', time)::DATE <= day GROUP BY day, path
+),
+states AS (
+  SELECT c.day, c.path, bool_or(coalesce(v.time >= c.version[1], false)) AS done
+  FROM current c LEFT JOIN vectors v ON v.path = c.path AND timezone('UTC', v.time)::DATE <= c.day
+  WHERE c.version[2] > 0 GROUP BY c.day, c.path
+)
+SELECT day, count(path) AS images, count(*) FILTER (WHERE done) AS done, count(path) FILTER (WHERE NOT done) AS backlog
+FROM days LEFT JOIN states USING (day) GROUP BY day"""

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pomona.functions.vectors import is_valid_vector
-from pomona.layout import DEFAULT_IMAGE_ROOT, FEATURE_DIM, TRAINING
+from pomona.layout import DEFAULT_IMAGE_ROOT, FEATURE_DIM, NEW_MODEL_TAG, TEST, TRAINING
 from pomona.operators.backbone import broadcast_model, featurize_images, load_grid_backbone
 from pomona.plans.store_sql import LISTED_FILES, VALID_VECTOR
-from pomona.session import work_dir
-from pomona.sinks import BucketedTable
+from pomona.session import scratch_dir, work_dir
+from pomona.sinks import BucketedTable, SnapshotTable, write_parquet
 from pomona.sources.features import FEATURE_COLUMNS, newest_valid_per_path, valid_rows
-from pomona.sources.store import listed_files
+from pomona.sources.store import listed_files, under_split
 from pomona.sources.tables import read_table
 
 # Boundary between the stored table and the incoming batch in the merge job.
@@ -131,6 +131,67 @@ def resume_feature_extraction(
     return todo
 
 
+def refresh_features(
+    spark: SparkSession,
+    files: DataFrame,
+    stored: DataFrame,
+    weights: DataFrame,
+    out_dir: str,
+    root: str = DEFAULT_IMAGE_ROOT,
+    model_tag: str = NEW_MODEL_TAG,
+) -> DataFrame:
+    """Bring a feature table in line with the images of all splits; see :func:`refresh_feature_table`.
+
+    Only images without a vector that holds are decoded and embedded.
+    """
+    in_splits = under_split(root, TRAINING) | under_split(root, TEST)
+    files = files.filter(in_splits)
+    images = listed_files(files, root, split=None).select("path", "modification_time", F.col("label").alias("folder"))
+    holding = valid_rows(stored.filter(F.col("model_tag") == model_tag)).join(images, "path")
+    holding = holding.filter(F.col("extracted_at") >= F.col("modification_time"))
+    kept = holding.groupBy("path").agg(F.max_by(F.struct("folder", "features", "extracted_at"), "extracted_at").alias("row"))
+    kept = kept.select("path", F.col("row.folder").alias("label"), "row.features", "row.extracted_at", F.lit("kept").alias("origin"))
+    with scratch_dir(spark, "refresh_features") as staging:
+        kept = spark.read.parquet(write_parquet(kept, f"{staging}/kept"))
+        waiting = listed_files(files, root, split=None, with_content=True).join(kept.select("path"), "path", "left_anti")
+        # A few images can hold many bytes: spread them before inference.
+        waiting = waiting.repartition(spark.sparkContext.defaultParallelism * 4)
+        model = broadcast_model(spark, load_grid_backbone(weights))
+        done = featurize_images(waiting, model, passthrough=("path", "label", "modification_time"), keep_failures=True)
+        done = spark.read.parquet(write_parquet(done, f"{staging}/new"))
+        write_parquet(done.filter("reason is not null").select("path", "label", "reason"), f"{out_dir}/quarantine")
+        # A file can be dated ahead of this clock; its vector is never older than the file.
+        extracted_at = F.greatest(F.current_timestamp(), F.col("modification_time")).alias("extracted_at")
+        new = done.filter("reason is null").select("path", "label", "features", extracted_at, F.lit("new").alias("origin"))
+        table = SnapshotTable(spark, f"{out_dir}/table")
+        table.commit(kept.unionByName(new).withColumn("model_tag", F.lit(model_tag)))
+    refreshed = table.read()
+    dropped = stored.select("path").distinct().join(refreshed.select("path"), "path", "left_anti").select(F.lit("dropped").alias("origin"))
+    counts = refreshed.select("origin").unionByName(dropped).groupBy("origin").agg(F.count("*").alias("images"))
+    write_parquet(counts, f"{out_dir}/report")
+    return refreshed
+
+
+def refresh_feature_table(
+    spark: SparkSession, tables_dir: str, root: str = DEFAULT_IMAGE_ROOT, out_dir: str | None = None
+) -> DataFrame:
+    """The feature table that matches the stored images: ``path, label, features, origin``.
+
+    A vector holds if it is valid, comes from the current backbone and is at
+    least as new as its image. Such vectors are kept, all others are computed
+    again, and those of removed images are dropped. ``out_dir`` (by default a
+    new folder) gets the ``table`` (a :class:`SnapshotTable`), ``quarantine``
+    with the images that don't decode, and ``report`` with the number of
+    vectors kept, computed and dropped. A table that is there already is
+    refreshed in place of the stored one.
+    """
+    out_dir = out_dir or work_dir(spark, "refresh_feature_table")
+    table = SnapshotTable(spark, f"{out_dir}/table")
+    stored = read_table(spark, tables_dir, "image_features") if table.version() is None else table.read()
+    files, weights = read_table(spark, tables_dir, "image_files"), read_table(spark, tables_dir, "model_weights")
+    return refresh_features(spark, files, stored, weights, out_dir, root).select("path", "label", "features", "origin")
+
+
 # ---------------------------------------------------------------- result SQL
 
 RESUME_FEATURE_EXTRACTION_SQL = f"""WITH {LISTED_FILES},

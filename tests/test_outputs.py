@@ -106,3 +106,31 @@ def test_a_resumed_extraction_ends_like_an_uninterrupted_one(spark, tmp_path):
     assert all(r.label == whole[r.path].label and r.features == pytest.approx(whole[r.path].features, abs=1e-5) for r in found)
     again = maintenance.resume_feature_extraction(spark, folder, table_path=table)
     assert not {r.path for r in again.collect()} & set(whole)
+
+
+def test_a_refreshed_table_keeps_what_holds_and_drops_removed_images(spark, tmp_path):
+    source, folder = data_dir("sf0.001"), str(tmp_path)
+    for name in ("image_files", "model_weights"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    whole = {r.path: r for r in extraction.extract_image_features(spark, source).collect()}
+    late, early, paths = dt.datetime(2030, 1, 1), dt.datetime(2000, 1, 1), sorted(whole)
+    # Made-up vectors, by place in the order of paths: current, outdated, of an older backbone, broken, absent.
+    current = [0.5] * FEATURE_DIM
+    kinds = [(current, late, "backbone-a1"), (current, early, "backbone-a1"), (current, late, "backbone-a0"), ([1.0], late, "backbone-a1")]
+    rows = [(p, None, *kinds[k % 5]) for k, p in enumerate(paths) if k % 5 < 4]
+    rows += [(paths[0], None, [0.25] * FEATURE_DIM, late - dt.timedelta(days=1), "backbone-a1"), rows[0]]
+    rows.append((f"{DEFAULT_IMAGE_ROOT}/Training/Plum/removed.jpg", "Plum", current, late, "backbone-a1"))
+    schema = "path string, label string, features array<float>, extracted_at timestamp, model_tag string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/image_features.parquet")
+
+    found = {r.path: r for r in maintenance.refresh_feature_table(spark, folder, out_dir=f"{folder}/out").collect()}
+    training = {p: r for p, r in found.items() if "/Training/" in p}
+    assert set(training) == set(whole) and {p.split("/")[-3] for p in found} >= {"Training", "Test"}
+    assert {p for p, r in found.items() if r.origin == "kept"} == set(paths[::5])
+    for path, row in training.items():
+        assert row.label == path.split("/")[-2]
+        assert row.features == (current if row.origin == "kept" else pytest.approx(whole[path].features, abs=1e-5))
+    counts = {r.origin: r.images for r in spark.read.parquet(f"{folder}/out/report").collect()}
+    assert counts == {"kept": len(paths[::5]), "new": len(found) - len(paths[::5]), "dropped": 1}
+    again = maintenance.refresh_feature_table(spark, folder, out_dir=f"{folder}/out").collect()
+    assert {r.origin for r in again} == {"kept"} and {r.path: r.features for r in again} == {p: r.features for p, r in found.items()}

@@ -35,6 +35,7 @@ CASES = {
     "repeated_feature_paths": (fq.repeated_feature_paths, fq.REPEATED_FEATURE_PATHS_SQL),
     "feature_width_profile": (fq.feature_width_profile, fq.FEATURE_WIDTH_PROFILE_SQL),
     "feature_drift_by_week": (fq.feature_drift_by_week, fq.FEATURE_DRIFT_BY_WEEK_SQL),
+    "extraction_backlog_by_day": (fq.extraction_backlog_by_day, fq.EXTRACTION_BACKLOG_BY_DAY_SQL),
     "model_tag_agreement": (fq.model_tag_agreement, fq.MODEL_TAG_AGREEMENT_SQL),
     "orphan_feature_rows": (fq.orphan_feature_rows, fq.ORPHAN_FEATURE_ROWS_SQL),
     "fit_feature_scaler": (red.fit_feature_scaler, red.FIT_FEATURE_SCALER_SQL),
