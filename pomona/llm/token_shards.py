@@ -51,31 +51,31 @@ def _slots(hashes: np.ndarray, seeds: np.ndarray, count: int) -> np.ndarray:
 def build_index(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seeds by bucket and the slot of each key, for distinct ``keys``.
 
-    Buckets of two keys on average take, largest first, the first seed that
-    sends all their keys to free slots. A bucket of one key names its slot, as
-    a negative seed.
+    Buckets of two keys on average take, largest first, a seed that sends all
+    their keys to free slots. All buckets of a size try the same seed at once;
+    of those that want the same slot, the first takes it and the others go on
+    to the next seed. A bucket of one key names its slot, as a negative seed.
     """
     count = len(keys)
     hashes = _hashes(keys)
     buckets = (hashes % np.uint64(count // 2 + 1)).astype(np.int64)
     seeds, slots = np.zeros(count // 2 + 1, np.int32), np.empty(count, np.int64)
     order = np.argsort(buckets, kind="stable")
-    members = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if count else []
-    free = np.ones(count, bool)
-    members.sort(key=len, reverse=True)
-    singles = [m[0] for m in members if len(m) == 1]
-    for group in members[: len(members) - len(singles)]:
-        first = 1
-        while True:
-            tried = np.arange(first, first + 32)
-            places = np.sort(_slots(hashes[group][None, :], tried[:, None], count), axis=1)
-            fits = free[places].all(axis=1) & (np.diff(places, axis=1) > 0).all(axis=1)
-            if fits.any():
-                break
-            first += 32
-        seeds[buckets[group[0]]] = tried[fits.argmax()]
-        slots[group] = _slots(hashes[group], tried[fits.argmax()][None], count)
-        free[slots[group]] = False
+    _, starts, sizes = np.unique(buckets[order], return_index=True, return_counts=True)
+    free, taker = np.ones(count, bool), np.empty(count, np.int64)
+    for size in np.unique(sizes[sizes > 1])[::-1]:
+        groups, seed = order[starts[sizes == size][:, None] + np.arange(size)], 0
+        while len(groups):
+            seed += 1
+            places = _slots(hashes[groups], np.array([seed]), count)
+            fits = free[places].all(axis=1) & (np.diff(np.sort(places, axis=1), axis=1) > 0).all(axis=1)
+            rows = np.flatnonzero(fits)[::-1]
+            taker[places[rows]] = rows[:, None]
+            rows = rows[(taker[places[rows]] == rows[:, None]).all(axis=1)]
+            slots[groups[rows]], free[places[rows]] = places[rows], False
+            seeds[buckets[groups[rows, 0]]] = seed
+            groups = np.delete(groups, rows, axis=0)
+    singles = order[starts[sizes == 1]]
     slots[singles] = np.flatnonzero(free)
     seeds[buckets[singles]] = -slots[singles] - 1
     return seeds, slots
