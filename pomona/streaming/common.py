@@ -14,11 +14,15 @@ from pomona.sinks import SnapshotTable, write_parquet
 def table_stream(
     spark: SparkSession, folder: str, name_glob: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``name_glob``, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+    """Stream the tables of ``folder`` whose names match ``name_glob``, oldest file first.
+
+    A table is one Parquet file or a folder of them.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Braces make a pattern of a plain name too: a stream takes a single file only through a pattern.
+    return reader.parquet(f"{folder}/{{{name_glob}}}")
 
 
 class BatchTable(SnapshotTable):

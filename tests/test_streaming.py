@@ -101,3 +101,17 @@ def test_new_image_extraction_matches_batch(spark):
     for path, row in batch.items():
         assert streamed[path].label == row.label
         assert np.allclose(streamed[path].features, row.features, atol=1e-6)
+
+
+def _as_folder(name: str) -> str:
+    """A folder of tables in which ``name`` is stored as a folder of three files."""
+    _, paths = _split_table(name, 3)
+    tables = tempfile.mkdtemp(prefix="pomona-stream-tables-")
+    os.mkdir(os.path.join(tables, f"{name}.parquet"))
+    _feed(paths, os.path.join(tables, f"{name}.parquet"))
+    return tables
+
+
+def test_arrivals_of_a_table_stored_as_a_folder(spark):
+    found = arrivals.stream_label_arrivals(spark, _as_folder("image_files")).collect()
+    assert_same_rows(found, duckdb_rows("sf0.01", arrivals.STREAM_LABEL_ARRIVALS_SQL))
