@@ -9,8 +9,11 @@ it has found, so exact k-nearest-neighbour search and radius joins compare a
 query with a few cells instead of with every candidate.
 
 Cell statistics are bounded by the number of cells (capped by ``max_cells``),
-not by the number of rows; they are the only thing broadcast. Members are
-joined to probes by cell id, so the work per probe is bounded by the cell size.
+not by the number of rows; they are the only thing broadcast. Cells are packed
+into blocks. A query moves once to each block with a cell it visits, where many
+queries and members are compared by one matrix product. In many dimensions the
+bounds rule out few cells; then the comparisons are quadratic, but the rows
+that move are not.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pomona.functions.vectors import array_to_vector, euclidean, vector_to_array
+from pomona.functions.vectors import array_to_vector, vector_to_array
 
 # Bound slack: cells whose lower bound exceeds the search radius by less than
 # this are still visited, so rounding never drops a true neighbour.
@@ -37,6 +40,13 @@ BOUND_SLACK = 1e-9
 BOUND_SHARE = 0.9
 # Queries whose bounds are evaluated together inside one task.
 QUERY_CHUNK = 64
+# Members that a block of cells holds, about, and queries compared with a block in one group.
+BLOCK_ROWS = 16_384
+SLICE_ROWS = 32_768
+# Queries in one matrix product with the members of a cell.
+PRODUCT_ROWS = 2_048
+# Rounding error of squared distances from a matrix product, as a share of the squared lengths.
+PRODUCT_SLACK = 1e-12
 # Sampled candidates per cell when fitting cell centres.
 CENTRE_SAMPLE_PER_CELL = 64
 
@@ -45,8 +55,9 @@ CENTRE_SAMPLE_PER_CELL = 64
 class CellIndex:
     """Candidate rows grouped into cells, with per-cell bounds as NumPy arrays."""
 
-    members: DataFrame  # cell_id, cid, cvec
+    members: DataFrame  # block, cell (its place in the arrays), cid, cvec
     cell_ids: np.ndarray
+    block: np.ndarray
     lo: np.ndarray
     hi: np.ndarray
     centre: np.ndarray
@@ -85,7 +96,7 @@ def build_cells(
     candidates: DataFrame,
     id_col: str,
     vec_col: str,
-    cell_size: int = 256,
+    cell_size: int = 1024,
     max_cells: int = 4096,
     seed: int = 17,
     keep_copies: int | None = None,
@@ -164,16 +175,20 @@ def build_cells(
     )
     cand.unpersist()
     handle.unpersist()
-    # Members stay hash-partitioned by cell id, so every search round joins
-    # probes to them without shuffling the candidates again.
+    size = np.array([r.n for r in stats], dtype=np.int64)
+    block = (np.cumsum(size) - size) // BLOCK_ROWS
+    places = spark.createDataFrame(
+        [(r.cell_id, i, int(b)) for i, (r, b) in enumerate(zip(stats, block))], "cell_id bigint, cell int, block int"
+    )
     return CellIndex(
-        members=members.select("cell_id", "cid", "cvec"),
+        members=members.join(F.broadcast(places), "cell_id").select("block", "cell", "cid", "cvec"),
         cell_ids=np.array([r.cell_id for r in stats], dtype=np.int64),
+        block=block,
         lo=np.array([r.lo for r in stats], dtype=np.float64),
         hi=np.array([r.hi for r in stats], dtype=np.float64),
         centre=centres[np.array([r.cluster for r in stats], dtype=np.int64)],
         radius=np.array([r.radius for r in stats], dtype=np.float64),
-        size=np.array([r.n for r in stats], dtype=np.int64),
+        size=size,
     )
 
 
@@ -186,83 +201,145 @@ def lower_bounds(q: np.ndarray, lo: np.ndarray, hi: np.ndarray, centre: np.ndarr
     return np.maximum(box, ball)
 
 
-def _first_cells(lb: np.ndarray, size: np.ndarray, k: int, extra: int = 0) -> list[np.ndarray]:
-    """Per query: cells in bound order until they hold ``k`` members, plus ``extra`` more."""
-    out = []
-    for row in lb:
-        order = np.argsort(row, kind="stable")
-        reach = np.cumsum(size[order])
-        m = int(np.searchsorted(reach, k)) + 1 + extra
-        out.append(order[: min(m, len(order))])
-    return out
+def _first_cells(lb: np.ndarray, size: np.ndarray, k: int) -> np.ndarray:
+    """Mask of the cells each query needs, in bound order, until they hold ``k`` members."""
+    order = np.argsort(lb, axis=1, kind="stable")
+    before = np.cumsum(size[order], axis=1) - size[order]
+    mask = np.zeros(lb.shape, dtype=bool)
+    np.put_along_axis(mask, order, before < k, axis=1)
+    return mask
 
 
-def probe(
-    index: CellIndex,
-    queries: DataFrame,
-    mode: str,
-    k: int = 0,
-    extra: int = 0,
-    radius: float | None = None,
-) -> DataFrame:
-    """Emit ``(qid, qvec, cell_id)`` for the cells each query visits.
+def probe(index: CellIndex, queries: DataFrame, mode: str, k: int = 0, radius: float | None = None) -> DataFrame:
+    """Emit ``(qid, qvec, reach, block, cells)``: the cells each query visits, by block.
 
-    Modes: 'first' visits cells in bound order until they hold ``k`` members
-    (plus ``extra`` cells); 'rest' visits the other cells whose bound does not
-    exceed the query's ``bound`` column; 'radius' visits every cell within
-    ``radius``.
+    ``reach`` is the largest distance at which a member still matters. Modes:
+    'first' visits cells in bound order until they hold ``k`` members; 'rest'
+    visits the other cells whose bound does not exceed the query's ``bound``
+    column; 'radius' visits every cell within ``radius``.
     """
     spark = queries.sparkSession
     arrays = spark.sparkContext.broadcast(
-        (index.cell_ids, index.lo, index.hi, index.centre, index.radius, index.size)
+        (index.block, index.lo, index.hi, index.centre, index.radius, index.size)
     )
     qid_type = queries.schema["qid"].dataType.simpleString()
-    has_bound = mode == "rest"
+    far = np.inf if radius is None else radius
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, lo, hi, centre, rad, size = arrays.value
+        block, lo, hi, centre, rad, size = arrays.value
         for b in batches:
             for s in range(0, b.num_rows, QUERY_CHUNK):
                 part = b.slice(s, QUERY_CHUNK)
-                q = _stack(part.column("qvec"))
-                if len(q) == 0:
-                    continue
-                lb = lower_bounds(q, lo, hi, centre, rad)
-                rows, cells = [], []
+                lb = lower_bounds(_stack(part.column("qvec")), lo, hi, centre, rad)
+                reach = np.full(len(lb), far)
                 if mode == "radius":
-                    for i, row in enumerate(lb):
-                        hit = np.nonzero(row <= radius + BOUND_SLACK)[0]
-                        rows += [i] * len(hit)
-                        cells += hit.tolist()
+                    mask = lb <= radius + BOUND_SLACK
                 else:
-                    first = _first_cells(lb, size, k, extra)
-                    bounds = part.column("bound").to_numpy(zero_copy_only=False) if has_bound else None
-                    for i, chosen in enumerate(first):
-                        if mode == "first":
-                            picked = chosen
-                        else:
-                            mask = lb[i] <= bounds[i] + BOUND_SLACK
-                            mask[chosen] = False
-                            picked = np.nonzero(mask)[0]
-                        rows += [i] * len(picked)
-                        cells += list(picked)
-                idx = pa.array(rows, pa.int64())
+                    mask = _first_cells(lb, size, k)
+                    if mode == "rest":
+                        reach = part.column("reach").to_numpy(zero_copy_only=False)
+                        bound = part.column("bound").to_numpy(zero_copy_only=False)
+                        mask = ~mask & (lb <= bound[:, None] + BOUND_SLACK)
+                rows, cells = np.nonzero(mask)
+                # Cells are numbered block by block, so a query's cells of one block stand together.
+                starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(block[cells], prepend=-1))
+                of = pa.array(rows[starts], pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("qid").take(idx),
-                        part.column("qvec").take(idx),
-                        pa.array(ids[np.asarray(cells, dtype=np.int64)] if cells else [], pa.int64()),
+                        part.column("qid").take(of),
+                        part.column("qvec").take(of),
+                        pa.array(reach[rows[starts]], pa.float64()),
+                        pa.array(block[cells[starts]], pa.int32()),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.append(starts, len(rows)), pa.int32()), pa.array(cells, pa.int32())
+                        ),
                     ],
-                    names=["qid", "qvec", "cell_id"],
+                    names=["qid", "qvec", "reach", "block", "cells"],
                 )
 
-    cols = ["qid", "qvec"] + (["bound"] if has_bound else [])
-    return queries.select(*cols).mapInArrow(run, f"qid {qid_type}, qvec array<double>, cell_id bigint")
+    cols = ["qid", "qvec"] + (["bound", "reach"] if mode == "rest" else [])
+    return queries.select(*cols).mapInArrow(
+        run, f"qid {qid_type}, qvec array<double>, reach double, block int, cells array<int>"
+    )
 
 
-def _candidates(index: CellIndex, probes: DataFrame) -> DataFrame:
-    pairs = probes.join(index.members, "cell_id")
-    return pairs.select("qid", "cid", euclidean(F.col("qvec"), F.col("cvec")).alias("distance"))
+def _near_members(
+    q: np.ndarray, reach: np.ndarray, c: np.ndarray, k: int | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (query row, member row, distance) within each query's reach.
+
+    With ``k``, members farther than a query's k-th nearest here are left out.
+    One matrix product finds the pairs; their distances are then computed from
+    the vectors themselves.
+    """
+    qq, cc = (q * q).sum(axis=1), (c * c).sum(axis=1)
+    d2 = qq[:, None] + cc[None, :] - 2.0 * (q @ c.T)
+    limit = (reach + BOUND_SLACK) ** 2
+    if k is not None and k < len(c):
+        open_rows = np.flatnonzero((d2 <= limit[:, None]).sum(axis=1) > k)
+        limit[open_rows] = np.minimum(limit[open_rows], np.partition(d2[open_rows], k - 1, axis=1)[:, k - 1])
+    # The product rounds differently from the difference, relative to the lengths.
+    rows, members = np.nonzero(d2 <= (limit + PRODUCT_SLACK * (qq + cc.max()))[:, None])
+    distance = np.sqrt(((q[rows] - c[members]) ** 2).sum(axis=1))
+    return rows, members, distance
+
+
+def _nearest_rows(rows: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the pairs at most as far as their row's ``k``-th nearest, ties included."""
+    order = np.lexsort((distance, rows))
+    r, d = rows[order], distance[order]
+    starts = np.flatnonzero(np.diff(r, prepend=-1))
+    counts = np.diff(np.append(starts, len(r)))
+    kth = d[starts + np.minimum(counts, k) - 1]
+    return order[d <= np.repeat(kth, counts)]
+
+
+def _matches(index: CellIndex, probes: DataFrame, n_queries: int, k: int | None = None) -> DataFrame:
+    """``qid, cid, distance`` of the members within reach in the cells that ``probes`` visit.
+
+    With ``k``, only about the ``k`` nearest of each query and block. Queries
+    are dealt over slices and members over blocks of bounded size; each pair of
+    a slice and a block is one group, compared by matrix products. So memory is
+    bounded, and a row moves once per block or slice, not once per comparison.
+    """
+    slices = max(1, math.ceil(n_queries / SLICE_ROWS))
+    left = probes.withColumn("slice", F.pmod(F.xxhash64("qid"), F.lit(slices)).cast("int"))
+    right = index.members.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    qid_type = probes.schema["qid"].dataType.simpleString()
+    cid_type = index.members.schema["cid"].dataType.simpleString()
+
+    def compare(asked: pa.Table, members: pa.Table) -> pa.Table:
+        asked, members = asked.combine_chunks(), members.combine_chunks().sort_by("cell")
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if asked.num_rows and members.num_rows:
+            q, c = _stack(asked["qvec"].combine_chunks()), _stack(members["cvec"].combine_chunks())
+            reach = asked["reach"].to_numpy()
+            visits = asked["cells"].combine_chunks()
+            of = np.repeat(np.arange(len(q)), visits.value_lengths().to_numpy(zero_copy_only=False))
+            cells = visits.flatten().to_numpy(zero_copy_only=False)
+            order = np.argsort(cells, kind="stable")
+            of, cells = of[order], cells[order]
+            held = members["cell"].to_numpy()
+            for cell in np.unique(cells):
+                a, b = np.searchsorted(held, [cell, cell + 1])
+                first, last = np.searchsorted(cells, [cell, cell + 1])
+                for s in range(first, last, PRODUCT_ROWS):
+                    some = of[s : min(s + PRODUCT_ROWS, last)]
+                    rows, near, distance = _near_members(q[some], reach[some], c[a:b], k)
+                    found.append((some[rows], near + a, distance))
+        rows, near, distance = (np.concatenate(x) for x in zip(*found))
+        if k is not None and len(rows):
+            best = _nearest_rows(rows, distance, k)
+            rows, near, distance = rows[best], near[best], distance[best]
+        return pa.table(
+            {"qid": asked["qid"].take(pa.array(rows)), "cid": members["cid"].take(pa.array(near)), "distance": distance}
+        )
+
+    return (
+        left.groupBy("block", "slice")
+        .cogroup(right.groupBy("block", "slice"))
+        .applyInArrow(compare, f"qid {qid_type}, cid {cid_type}, distance double")
+    )
 
 
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:
@@ -290,28 +367,27 @@ def knn(
     candidate equal to its query id.
     """
     want = k + 1 if exclude_self else k
-    first = _candidates(index, probe(index, queries, "first", want, 0))
-    if exclude_self:
-        first = first.filter(F.col("qid") != F.col("cid"))
-    top = _top_k(first, k).persist(StorageLevel.MEMORY_AND_DISK)
+    n = queries.count()
+
+    def near(probes: DataFrame) -> DataFrame:
+        found = _matches(index, probes, n, want)
+        return found.filter(F.col("qid") != F.col("cid")) if exclude_self else found
+
+    top = _top_k(near(probe(index, queries, "first", want)), k).persist(StorageLevel.MEMORY_AND_DISK)
     if len(index.cell_ids) > 1:
         found = top.groupBy("qid").agg(F.max("distance").alias("_kth"), F.count("*").alias("_n"))
-        bounded = queries.join(found, "qid", "left").select(
-            "qid",
-            "qvec",
-            F.when(F.col("_n") >= k, F.col("_kth") * (1.0 if exact else bound_share)).otherwise(F.lit(float("inf"))).alias("bound"),
+        reach = F.when(F.col("_n") >= k, F.col("_kth")).otherwise(F.lit(float("inf")))
+        bounded = (
+            queries.join(found, "qid", "left")
+            .select("qid", "qvec", reach.alias("reach"))
+            .withColumn("bound", F.col("reach") * F.lit(1.0 if exact else bound_share))
         )
-        rest = _candidates(index, probe(index, bounded, "rest", want, 0))
-        if exclude_self:
-            rest = rest.filter(F.col("qid") != F.col("cid"))
-        merged = top.select("qid", "cid", "distance").unionByName(rest)
-        top = _top_k(merged, k)
+        rest = near(probe(index, bounded, "rest", want))
+        top = _top_k(top.select("qid", "cid", "distance").unionByName(rest), k)
     return top.select("qid", F.col("rank").cast("int"), "cid", "distance")
 
 
 def radius_pairs(vectors: DataFrame, index: CellIndex, radius: float) -> DataFrame:
     """``qid, cid`` pairs with ``qid < cid`` whose vectors lie within ``radius``."""
-    probes = probe(index, vectors, "radius", radius=radius)
-    pairs = probes.join(index.members, "cell_id").filter(F.col("qid") < F.col("cid"))
-    near = pairs.filter(euclidean(F.col("qvec"), F.col("cvec")) <= radius + BOUND_SLACK)
-    return near.select("qid", "cid")
+    near = _matches(index, probe(index, vectors, "radius", radius=radius), vectors.count())
+    return near.filter((F.col("qid") < F.col("cid")) & (F.col("distance") <= radius + BOUND_SLACK)).select("qid", "cid")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from pomona.operators.clusters import lloyd_kmeans
-from pomona.operators.neighbours import build_cells, knn, radius_pairs
+from pomona.operators.neighbours import build_cells, knn, probe, radius_pairs
 
 RNG = np.random.default_rng(21)
 
@@ -141,3 +141,12 @@ def test_knn_with_a_large_group_of_copies(spark):
         order = sorted(range(len(cids)), key=lambda j: (d[i, j], cids[j]))[:5]
         got = [r.cid for r in sorted((r for r in found if r.qid == q), key=lambda r: r.rank)]
         assert got == [cids[j] for j in order]
+
+
+def test_a_query_moves_once_per_block_however_many_cells_it_visits(spark):
+    x = RNG.normal(size=(200, 20))
+    ids = [f"p{i:03d}" for i in range(len(x))]
+    index = build_cells(_frame(spark, ids, x, "cid", "cvec"), "cid", "cvec", cell_size=20)
+    assert len(index.cell_ids) > 5
+    visits = probe(index, _frame(spark, ids, x, "qid", "qvec"), "radius", radius=100.0)
+    assert visits.count() == len(x)
