@@ -150,3 +150,23 @@ def test_a_query_moves_once_per_block_however_many_cells_it_visits(spark):
     assert len(index.cell_ids) > 5
     visits = probe(index, _frame(spark, ids, x, "qid", "qvec"), "radius", radius=100.0)
     assert visits.count() == len(x)
+
+
+def test_near_duplicate_pairs_of_copies_and_near_copies(spark, tmp_path, monkeypatch):
+    from pomona.plans import neighbours as jobs
+
+    monkeypatch.setattr(jobs, "COPIES_PER_CHUNK", 2)
+    # Made-up vectors: seven copies of one, a near copy of it, others, and two without length.
+    x = np.abs(RNG.normal(size=(12, 1280))).astype(np.float32)
+    x[1:7] = x[0]
+    x[7] = x[0] * (1 + 0.01 * RNG.normal(size=1280))
+    x[10:] = 0
+    paths = [f"p{(5 * i) % 12:02d}" for i in range(len(x))]
+    rows = [(p, "a", v.tolist(), "2026-03-02 00:00:00", "m") for p, v in zip(paths, x)]
+    table = spark.createDataFrame(rows, "path string, label string, features array<float>, at string, model_tag string")
+    table.selectExpr("path", "label", "features", "timestamp(at) AS extracted_at", "model_tag").write.parquet(
+        f"{tmp_path}/image_features.parquet"
+    )
+    found = [(r.path_a, r.path_b) for r in jobs.near_duplicate_pairs(spark, str(tmp_path)).collect()]
+    alike = sorted(paths[:8])
+    assert sorted(found) == [(a, b) for i, a in enumerate(alike) for b in alike[i + 1 :]]
