@@ -115,3 +115,9 @@ def _as_folder(name: str) -> str:
 def test_arrivals_of_a_table_stored_as_a_folder(spark):
     found = arrivals.stream_label_arrivals(spark, _as_folder("image_files")).collect()
     assert_same_rows(found, duckdb_rows("sf0.01", arrivals.STREAM_LABEL_ARRIVALS_SQL))
+
+
+def test_scaler_statistics_of_a_table_stored_as_a_folder(spark):
+    found = scaler_stats.stream_scaler_statistics(spark, _as_folder("image_features")).collect()
+    expected = duckdb_rows("sf0.01", scaler_stats.STREAM_SCALER_STATISTICS_SQL)
+    assert_same_rows(found, expected, rel=1e-5, abs_tol=1e-7)
