@@ -121,3 +121,8 @@ def test_scaler_statistics_of_a_table_stored_as_a_folder(spark):
     found = scaler_stats.stream_scaler_statistics(spark, _as_folder("image_features")).collect()
     expected = duckdb_rows("sf0.01", scaler_stats.STREAM_SCALER_STATISTICS_SQL)
     assert_same_rows(found, expected, rel=1e-5, abs_tol=1e-7)
+
+
+def test_feature_upserts_of_a_table_stored_as_a_folder(spark):
+    found = upserts.stream_upsert_features(spark, _as_folder("image_features")).collect()
+    assert_same_rows(found, duckdb_rows("sf0.01", maintenance.NEWEST_VALID_FEATURES_SQL))
