@@ -170,3 +170,23 @@ def test_near_duplicate_pairs_of_copies_and_near_copies(spark, tmp_path, monkeyp
     found = [(r.path_a, r.path_b) for r in jobs.near_duplicate_pairs(spark, str(tmp_path)).collect()]
     alike = sorted(paths[:8])
     assert sorted(found) == [(a, b) for i, a in enumerate(alike) for b in alike[i + 1 :]]
+
+
+def test_knn_over_several_blocks_and_slices(spark, monkeypatch):
+    from pomona.operators import neighbours
+
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(neighbours, "SLICE_ROWS", 50)
+    monkeypatch.setattr(neighbours, "PRODUCT_ROWS", 7)
+    x = np.vstack([_clustered(240, 20, 5), RNG.normal(size=(60, 20))])
+    ids = [f"p{i:03d}" for i in range(len(x))]
+    index = build_cells(_frame(spark, ids, x, "cid", "cvec"), "cid", "cvec", cell_size=30)
+    assert index.block.max() > 2
+    found = {}
+    for r in knn(_frame(spark, ids, x, "qid", "qvec"), index, 4, exclude_self=True).collect():
+        found.setdefault(r.qid, {})[r.rank] = r.cid
+    d = _brute(x, x, 4)
+    np.fill_diagonal(d, np.inf)
+    for i, q in enumerate(ids):
+        order = sorted(range(len(ids)), key=lambda j: (d[i, j], ids[j]))[:4]
+        assert found[q] == {r + 1: ids[j] for r, j in enumerate(order)}
