@@ -420,3 +420,23 @@ def test_words_encode_as_in_the_whole_text():
     texts = ["".join(random.choice(parts, random.integers(0, 14))) for _ in range(20_000)]
     found = Encoder(model).encode(texts)
     assert [x.tolist() for x in found] == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_words_are_looked_up_once_however_often_they_occur():
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+        def get(self, word, default=None):
+            self.lookups += 1
+            return super().get(word, default)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    encoder._known = Counted()
+    first, second = encoder.encode(["red and green" + " and red" * 500, "and green" + " and red" * 500])
+    assert len(first) > 1000 and len(second) > 1000
+    assert encoder._known.lookups < 50
